@@ -1,0 +1,20 @@
+"""Joins against small dimension tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def join_small(big: DataFrame, small: DataFrame, on: Column | str | list, how: str,
+               max_broadcast_rows: int) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
+
+    The row count of ``small`` is checked with one cheap job.  Within the
+    bound, ``small`` is shipped to every task and ``big`` is not shuffled;
+    beyond it, Spark plans an ordinary shuffle join (where adaptive execution
+    may still pick a broadcast from runtime sizes and split skewed keys).
+    """
+    n = small.limit(max_broadcast_rows + 1).count()
+    right = F.broadcast(small) if n <= max_broadcast_rows else small
+    return big.join(right, on, how)
