@@ -93,36 +93,40 @@ def distinct_replies(df: DataFrame) -> DataFrame:
     return df.select("msg_id", "received_at", "reply").distinct()
 
 
-def feed_status(replies: DataFrame) -> DataFrame:
-    """Status and line counts per message."""
-    d = line_counts(decode_replies(replies))
-    return d.select("msg_id", "received_at", "status", "n_quote_lines", "n_bar_lines")
+def decoded(replies: DataFrame) -> DataFrame:
+    """Replies with status, line counts and the field arrays of quote and bar lines."""
+    return line_counts(decode_replies(replies))
 
 
-def feed_quotes(replies: DataFrame) -> DataFrame:
+def status_table(dec: DataFrame) -> DataFrame:
+    """Status and line counts per message, from `decoded` replies."""
+    return dec.select("msg_id", "received_at", "status", "n_quote_lines", "n_bar_lines")
+
+
+def quote_table(dec: DataFrame) -> DataFrame:
     """Current quote of every ok reply that has one; the last quote line wins."""
-    d = decode_replies(replies).withColumn("_q", quote_struct()).where(F.col("_q").isNotNull())
+    d = dec.withColumn("_q", quote_struct()).where(F.col("_q").isNotNull())
     return d.select("msg_id", "received_at", "_q.symbol", "_q.bid", "_q.ask")
 
 
-def feed_bars(replies: DataFrame) -> DataFrame:
+def bar_table(dec: DataFrame) -> DataFrame:
     """One typed row per bar line of the ok replies, numbered from 0 within a reply."""
-    d = decode_replies(replies).where(F.col("status") == "ok")
+    d = dec.where(F.col("status") == "ok")
     exploded = d.select("msg_id", F.posexplode(bar_array()).alias("bar_index", "_b"))
     return exploded.select("msg_id", F.col("bar_index").cast("int").alias("bar_index"),
                            F.col("_b.time").alias("bar_time"), "_b.open", "_b.high", "_b.low",
                            "_b.close", "_b.volume")
 
 
-def feed_snapshots(replies: DataFrame) -> DataFrame:
+def snapshot_table(dec: DataFrame) -> DataFrame:
     """Each ok reply as one nested snapshot: its quote (or NULL) and its bars."""
-    d = decode_replies(replies).where(F.col("status") == "ok")
+    d = dec.where(F.col("status") == "ok")
     return d.select("msg_id", "received_at", quote_struct().alias("price"), bar_array().alias("bars"))
 
 
-def capture_summary(replies: DataFrame) -> DataFrame:
+def summary_table(dec: DataFrame) -> DataFrame:
     """Per message: status, its quote (NULL when none or not ok) and its number of bars."""
-    d = line_counts(decode_replies(replies)).withColumn("_q", quote_struct())
+    d = dec.withColumn("_q", quote_struct())
     return d.select("msg_id", "received_at", "status", F.col("_q.symbol").alias("symbol"),
                     F.col("_q.bid").alias("bid"), F.col("_q.ask").alias("ask"),
                     F.col("n_bar_lines").alias("bars"))

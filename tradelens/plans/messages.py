@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradelens.operators import feed, orders
 from tradelens.sources.paths import fresh_run_dir
@@ -25,32 +24,32 @@ def replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ok, error, malformed or timeout per message, with quote and bar line counts."""
-    return feed.feed_status(replies(spark, tables_dir))
+    return feed.status_table(feed.decoded(replies(spark, tables_dir)))
 
 
 def feed_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current quote of each ok reply."""
-    return feed.feed_quotes(replies(spark, tables_dir))
+    return feed.quote_table(feed.decoded(replies(spark, tables_dir)))
 
 
 def feed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed bars of the ok replies, in order."""
-    return feed.feed_bars(replies(spark, tables_dir))
+    return feed.bar_table(feed.decoded(replies(spark, tables_dir)))
 
 
 def feed_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested snapshot (quote and bars) of each ok reply."""
-    return feed.feed_snapshots(replies(spark, tables_dir))
+    return feed.snapshot_table(feed.decoded(replies(spark, tables_dir)))
 
 
 def latest_quote_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest quote per symbol by receipt time."""
-    return feed.latest_quote_by_symbol(feed.feed_quotes(replies(spark, tables_dir)))
+    return feed.latest_quote_by_symbol(feed.quote_table(feed.decoded(replies(spark, tables_dir))))
 
 
 def feed_health_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages by status and bars per hour of receipt."""
-    return feed.health_counts(feed.feed_status(replies(spark, tables_dir)))
+    return feed.health_counts(feed.decoded(replies(spark, tables_dir)))
 
 
 def capture_feed(captured: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
@@ -60,38 +59,17 @@ def capture_feed(captured: DataFrame, out_dir: str, mode: str = "errorifexists")
     the three tables are written from them, so the replies are read and
     parsed a single time.  Returns the paths of the written tables.
     """
-    decoded = feed.line_counts(feed.decode_replies(feed.distinct_replies(captured)))
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    dec = feed.decoded(feed.distinct_replies(captured)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         paths = {"status": f"{out_dir}/status", "quotes": f"{out_dir}/quotes", "bars": f"{out_dir}/bars"}
-        write_parquet(_summary(decoded), paths["status"], mode)
-        write_parquet(_quotes(decoded), paths["quotes"], mode)
-        write_parquet(_bars(decoded), paths["bars"], mode)
+        write_parquet(feed.summary_table(dec), paths["status"], mode)
+        write_parquet(feed.quote_table(dec), paths["quotes"], mode)
+        write_parquet(feed.bar_table(dec), paths["bars"], mode)
     finally:
-        decoded.unpersist()
+        dec.unpersist()
     return paths
 
 
-def _summary(decoded: DataFrame) -> DataFrame:
-    d = decoded.withColumn("_q", feed.quote_struct())
-    return d.select("msg_id", "received_at", "status", F.col("_q.symbol").alias("symbol"),
-                    F.col("_q.bid").alias("bid"), F.col("_q.ask").alias("ask"),
-                    F.col("n_bar_lines").alias("bars"))
-
-
-def _quotes(decoded: DataFrame) -> DataFrame:
-    d = decoded.withColumn("_q", feed.quote_struct()).where(F.col("_q").isNotNull())
-    return d.select("msg_id", "received_at", "_q.symbol", "_q.bid", "_q.ask")
-
-
-def _bars(decoded: DataFrame) -> DataFrame:
-    d = decoded.where(F.col("status") == "ok")
-    exploded = d.select("msg_id", F.posexplode(feed.bar_array()).alias("bar_index", "_b"))
-    return exploded.select("msg_id", F.col("bar_index").cast("int").alias("bar_index"),
-                           F.col("_b.time").alias("bar_time"), "_b.open", "_b.high", "_b.low",
-                           "_b.close", "_b.volume")
-
-
 def feed_capture_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write status, quote and bar tables of the captured feed; return the status table."""
     out = fresh_run_dir(spark, "feed_capture")
