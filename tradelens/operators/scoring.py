@@ -114,16 +114,23 @@ def imputed_pips(outcome: Column, key: str = "signal_id", cfg: ScoringConfig = D
             .otherwise(F.lit(cfg.loss_pips_mean) + F.lit(cfg.loss_pips_sd) * z))
 
 
+def _draw(key: str, seed: int | Column, draw: str | None) -> Column:
+    """The supplied draw column when given, else the keyed uniform draw."""
+    return F.col(draw) if draw else keyed_uniform(key, "outcome", seed)
+
+
 def label_by_levels(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str = "signal_id",
-                    direction_aware: bool = False, seed: int | Column | None = None) -> DataFrame:
+                    direction_aware: bool = False, seed: int | Column | None = None,
+                    draw: str | None = None) -> DataFrame:
     """Score from risk-reward, pattern and session; label by the keyed draw; result pips.
 
     Expects ``RRR`` (see `tradelens.operators.prepare.add_risk_reward`).  Adds
-    ``SuccessProbability``, ``u``, ``Outcome`` and ``ResultPips``.
+    ``SuccessProbability``, ``u``, ``Outcome`` and ``ResultPips``.  ``draw``
+    names a column of uniform draws to use instead of the keyed draw.
     """
     s = cfg.seed if seed is None else seed
     scored = add_probability_steps(df, cfg).drop("p_base", "p_pattern", "p_session")
-    u = keyed_uniform(key, "outcome", s)
+    u = _draw(key, s, draw)
     pips = direction_aware_raw_pips if direction_aware else raw_pips
     return (scored
             .withColumn("u", u)
@@ -132,12 +139,13 @@ def label_by_levels(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str
                         if "Symbol" in df.columns else pips(F.col("Outcome"), cfg)))
 
 
-def label_by_prior(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str = "signal_id") -> DataFrame:
+def label_by_prior(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str = "signal_id",
+                   draw: str | None = None) -> DataFrame:
     """Fallback labelling: pattern prior (0.5 without patterns), keyed draw, imputed pips."""
     p = prior_probability("EventType", cfg) if "EventType" in df.columns else F.lit(cfg.default_prior)
     return (df
             .withColumn("SuccessProbability", p)
-            .withColumn("u", keyed_uniform(key, "outcome", cfg.seed))
+            .withColumn("u", _draw(key, cfg.seed, draw))
             .withColumn("Outcome", outcome_label(F.col("SuccessProbability"), F.col("u")))
             .withColumn("ResultPips", imputed_pips(F.col("Outcome"), key, cfg)))
 
@@ -148,7 +156,7 @@ def has_levels_and_pattern(df: DataFrame) -> bool:
 
 
 def label_signals(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str = "signal_id",
-                  direction_aware: bool = False) -> DataFrame:
+                  direction_aware: bool = False, draw: str | None = None) -> DataFrame:
     """Label a signal table, choosing the method once for the whole table.
 
     With the three levels and ``EventType`` present the score uses the
@@ -160,8 +168,8 @@ def label_signals(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str =
         if "RRR" not in df.columns:
             from tradelens.operators.prepare import add_risk_reward
             df = add_risk_reward(df)
-        return label_by_levels(df, cfg, key, direction_aware)
-    return label_by_prior(df, cfg, key)
+        return label_by_levels(df, cfg, key, direction_aware, draw=draw)
+    return label_by_prior(df, cfg, key, draw=draw)
 
 
 def lookup_weights(signals: DataFrame, pattern_weights: DataFrame, session_weights: DataFrame,

@@ -8,6 +8,7 @@ folder; pass ``mode="overwrite"`` to replace a table of your own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
     "header": "true",
@@ -21,7 +22,11 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "lineSep": "\n",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# Reading: a bare empty field is NULL.  A quoted empty field is first read as
+# a marker character and then turned into the empty string, because the CSV
+# reader would otherwise make it NULL too.
+_EMPTY_MARK = "\u0001"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -45,4 +50,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a folder written by `write_csv` with the given schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    fixes = {c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c))
+             for c, t in df.dtypes if t == "string"}
+    return df.withColumns(fixes) if fixes else df
