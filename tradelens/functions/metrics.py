@@ -50,12 +50,28 @@ def finish_metrics(agg: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, *METRIC_COLUMNS))
 
 
+def key_present(keys: list[str]) -> Column:
+    """Aggregate flag: true for a group whose key columns are all non-NULL.
+
+    Dropping NULL-key groups after the aggregation with this flag, instead of
+    filtering rows before it, keeps Catalyst from pushing the filter down
+    through the projections that compute derived keys (which would inline and
+    evaluate those expressions twice).
+    """
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return F.max(cond).alias("_present")
+
+
+def drop_absent(agg: DataFrame) -> DataFrame:
+    """Keep the groups flagged by `key_present` and drop the flag."""
+    return agg.where(F.col("_present")).drop("_present")
+
+
 def performance_stats(df: DataFrame, keys: list[str] | str, outcome: str = "Outcome",
                       pips: str = "ResultPips") -> DataFrame:
-    """Seven metrics per group; rows whose key is NULL are left out."""
+    """Seven metrics per group; rows whose key is NULL form no group."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    filtered = df
-    for k in keys:
-        filtered = filtered.where(F.col(k).isNotNull())
-    agg = filtered.groupBy(*keys).agg(*metric_partials(outcome, pips))
-    return finish_metrics(agg, keys)
+    agg = df.groupBy(*keys).agg(*metric_partials(outcome, pips), key_present(keys))
+    return finish_metrics(drop_absent(agg), keys)

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.functions.metrics import performance_stats
+from tradelens.functions.metrics import drop_absent, key_present, performance_stats
 
 OUTCOME_COLUMNS = ("signal_id", "outcome_id", "Outcome", "ResultPips", "closed_at", "reported_at", "n_reports")
 REPORT_COLUMNS = ("outcome_id", "signal_id", "Outcome", "ResultPips", "closed_at", "reported_at")
@@ -106,8 +106,10 @@ def score_vs_real_calibration(joined: DataFrame) -> DataFrame:
     """Hand-made success probability against the real win rate per probability band."""
     from tradelens.operators.series import probability_band
 
-    d = decided(joined).where(F.col("SuccessProbability").isNotNull())
-    return d.groupBy(probability_band().alias("band_lo")).agg(
+    d = decided(joined).withColumn("band_lo", probability_band())
+    agg = d.groupBy("band_lo").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("SuccessProbability").alias("mean_probability"),
-        (F.count_if(F.col("RealOutcome") == "Win") / F.count(F.lit(1))).alias("real_win_rate"))
+        (F.count_if(F.col("RealOutcome") == "Win") / F.count(F.lit(1))).alias("real_win_rate"),
+        key_present(["band_lo"]))
+    return drop_absent(agg)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tradelens.functions.metrics import drop_absent, key_present
 from tradelens.operators.joins import join_small
 
 
@@ -35,9 +36,8 @@ def ranked_distinct_values(df: DataFrame, group: str, value: str,
     totals supplies each slice's offset.
     """
     spark = df.sparkSession
-    vals = (df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-            .groupBy(F.col(group).alias("_g"), F.col(value).alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_c")))
+    vals = drop_absent(df.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
+                       .groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"), key_present(["_g", "_v"])))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucketed = (vals.repartitionByRange(parts, "_g", "_v")
                 .withColumn("_pid", F.spark_partition_id())
@@ -106,10 +106,10 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, flo
     the summaries, so memory does not grow with the group.  Each result is a
     value of the group whose rank is within n / accuracy of the exact one.
     """
-    d = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
     q = F.percentile_approx(F.col(value), list(probs.values()), accuracy)
-    agg = d.groupBy(group).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return agg.select(group, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(probs)])
+    agg = drop_absent(df.groupBy(group).agg(F.count(value).alias("n"), q.alias("_q"), key_present([group])))
+    return (agg.where(F.col("n") > 0)
+            .select(group, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(probs)]))
 
 
 def gaussian_density(df: DataFrame, group: str, value: str, points: int = 100,
@@ -122,16 +122,17 @@ def gaussian_density(df: DataFrame, group: str, value: str, points: int = 100,
     distinct values with counts, so the grid multiplies that smaller table;
     each (group, point) sum is then partially aggregated.
     """
-    d = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-    params = (d.groupBy(group)
-              .agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(value).alias("_s"),
-                   F.min(value).alias("_min"), F.max(value).alias("_max"))
-              .where((F.col("_n") >= 2) & (F.col("_s") > 0))
+    params = drop_absent(
+        df.groupBy(group)
+        .agg(F.count(value).alias("_n"), F.stddev_samp(value).alias("_s"),
+             F.min(value).alias("_min"), F.max(value).alias("_max"), key_present([group])))
+    params = (params.where((F.col("_n") >= 2) & (F.col("_s") > 0))
               .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
               .withColumn("_a", F.col("_min") - 2 * F.col("_h"))
               .withColumn("_b", F.col("_max") + 2 * F.col("_h"))
               .select(F.col(group).alias("_pg"), "_n", "_h", "_a", "_b"))
-    counts = d.groupBy(F.col(group).alias("_g"), F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = drop_absent(df.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
+                         .groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"), key_present(["_g", "_v"])))
     joined = join_small(counts, params, F.col("_g") == F.col("_pg"), "inner", max_broadcast_rows)
     grid = joined.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("_a") + F.col("point") * (F.col("_b") - F.col("_a")) / F.lit(points - 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tradelens.functions.metrics import drop_absent, key_present
 from tradelens.operators.quantiles import approx_quantiles, exact_quantiles, gaussian_density
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -17,9 +18,8 @@ def win_rate_by_pattern(labelled: DataFrame) -> DataFrame:
     Ties are ordered by pattern label.  The ranking window runs over the
     aggregated table, one row per pattern.
     """
-    agg = (labelled.where(F.col("EventType").isNotNull())
-           .groupBy("EventType")
-           .agg((F.count_if(F.col("Outcome") == "Win") / F.count(F.lit(1))).alias("WinRate")))
+    agg = drop_absent(labelled.groupBy("EventType").agg(
+        (F.count_if(F.col("Outcome") == "Win") / F.count(F.lit(1))).alias("WinRate"), key_present(["EventType"])))
     w = Window.orderBy(F.col("WinRate").desc(), F.col("EventType").asc())
     return agg.withColumn("position", F.row_number().over(w))
 
@@ -43,8 +43,7 @@ def mean_pips_by_day(labelled: DataFrame) -> DataFrame:
 
 def mean_pips_by_hour(labelled: DataFrame) -> DataFrame:
     """Mean result per observed hour; hours without signals get no row."""
-    return (labelled.where(F.col("Hour").isNotNull())
-            .groupBy("Hour").agg(F.avg("ResultPips").alias("ResultPips")))
+    return drop_absent(labelled.groupBy("Hour").agg(F.avg("ResultPips").alias("ResultPips"), key_present(["Hour"])))
 
 
 def session_quartiles(labelled: DataFrame) -> DataFrame:
@@ -77,8 +76,9 @@ def probability_band(p: str = "SuccessProbability", width: float = 0.05):
 
 def calibration_by_probability(labelled: DataFrame) -> DataFrame:
     """Mean predicted probability against observed win rate per 0.05 band."""
-    return (labelled.where(F.col("SuccessProbability").isNotNull())
-            .groupBy(probability_band().alias("band_lo"))
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.avg("SuccessProbability").alias("mean_probability"),
-                 (F.count_if(F.col("Outcome") == "Win") / F.count(F.lit(1))).alias("win_rate")))
+    agg = (labelled.withColumn("band_lo", probability_band()).groupBy("band_lo")
+           .agg(F.count(F.lit(1)).alias("n"),
+                F.avg("SuccessProbability").alias("mean_probability"),
+                (F.count_if(F.col("Outcome") == "Win") / F.count(F.lit(1))).alias("win_rate"),
+                key_present(["band_lo"])))
+    return drop_absent(agg)

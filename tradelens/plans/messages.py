@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelens.operators import feed, orders
 from tradelens.sources.paths import fresh_run_dir
 from tradelens.sources.sinks import write_parquet
-from tradelens.sources.tables import read_table
+from tradelens.sources.tables import read_table, spread_small_input
 
 
 def replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct captured feed replies."""
-    return feed.distinct_replies(read_table(spark, tables_dir, "feed_replies"))
+    return feed.distinct_replies(spread_small_input(read_table(spark, tables_dir, "feed_replies")))
 
 
 def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.metrics import performance_stats
 from tradelens.functions.parsing import is_null_token, parse_signal_time, strict_double
 from tradelens.operators import prepare, reports, scoring, series
-from tradelens.sources.tables import read_table
+from tradelens.sources.tables import read_table, spread_small_input
 
 TYPED_COLUMNS = list(prepare.TYPED_COLUMNS)
 
@@ -31,7 +31,7 @@ TYPED_COLUMNS = list(prepare.TYPED_COLUMNS)
 
 def raw_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored signal log with its declared schema."""
-    return read_table(spark, tables_dir, "signal_log")
+    return spread_small_input(read_table(spark, tables_dir, "signal_log"))
 
 
 def typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def labelled(spark: SparkSession, tables_dir: str, *columns: str, direction_awar
 
 def scan_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored row and column exactly as stored, copies included."""
-    return raw_signals(spark, tables_dir)
+    return read_table(spark, tables_dir, "signal_log")
 
 
 def ingest_signal_log(spark: SparkSession, tables_dir: str) -> DataFrame:
