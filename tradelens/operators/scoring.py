@@ -139,6 +139,19 @@ def label_by_levels(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str
                         if "Symbol" in df.columns else pips(F.col("Outcome"), cfg)))
 
 
+def label_with_weight_columns(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str = "signal_id",
+                              draw: str | None = None) -> DataFrame:
+    """Score and label with per-row weights instead of the built-in maps.
+
+    Expects ``RRR``, ``pattern_adjustment`` and ``session_adjustment`` (see
+    `lookup_weights`).  The form and clamps of the score are unchanged.
+    """
+    p = base_probability("RRR", cfg) + F.col("pattern_adjustment") + F.col("session_adjustment")
+    out = df.withColumn("SuccessProbability", success_probability(p, cfg)).withColumn("u", _draw(key, cfg.seed, draw))
+    out = out.withColumn("Outcome", outcome_label(F.col("SuccessProbability"), F.col("u")))
+    return out.withColumn("ResultPips", jpy_scaled(raw_pips(F.col("Outcome"), cfg), "Symbol", cfg))
+
+
 def label_by_prior(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str = "signal_id",
                    draw: str | None = None) -> DataFrame:
     """Fallback labelling: pattern prior (0.5 without patterns), keyed draw, imputed pips."""

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tradelens.functions.metrics import performance_stats
 from tradelens.functions.parsing import is_null_token, parse_signal_time, strict_double
 from tradelens.operators import prepare, reports, scoring, series
+from tradelens.sources.paths import fresh_run_dir
+from tradelens.sources.sinks import write_parquet
 from tradelens.sources.tables import read_table, spread_small_input
 
 TYPED_COLUMNS = list(prepare.TYPED_COLUMNS)
@@ -71,9 +73,23 @@ def scan_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "signal_log")
 
 
+def ingest(raw: DataFrame, table_dir: str, mode: str = "errorifexists") -> DataFrame | None:
+    """Write the typed signal table of a raw log; return it read back.
+
+    Writes nothing and returns None when the log has no rows.  Pass
+    ``mode="overwrite"`` to replace an earlier typed table.
+    """
+    if raw.isEmpty():
+        return None
+    typed_table = prepare.distinct_signals(prepare.type_signals(raw), list(prepare.TYPED_COLUMNS))
+    write_parquet(typed_table, table_dir, mode)
+    return raw.sparkSession.read.parquet(table_dir)
+
+
 def ingest_signal_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed row per distinct signal (the typed signal table)."""
-    return typed(spark, tables_dir)
+    """Typed signal table of the log, written to a fresh folder and read back."""
+    out = ingest(raw_signals(spark, tables_dir), fresh_run_dir(spark, "typed_signals"))
+    return out if out is not None else typed(spark, tables_dir)
 
 
 def parse_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,6 +247,15 @@ def weight_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "session_adjustment")
 
 
+def weighted_label_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels scored with the pattern and session weights of the weight tables."""
+    sig = per_signal(enriched_rows(spark, tables_dir), "EventType", "Session", "Symbol", "EntryPrice",
+                     "StopLoss", "TakeProfit", "RRR")
+    weighted = scoring.lookup_weights(sig, read_table(spark, tables_dir, "pattern_weights"),
+                                      read_table(spark, tables_dir, "session_weights"))
+    return scoring.label_with_weight_columns(weighted).select("signal_id", *scoring.LABEL_COLUMNS)
+
+
 # --- statistics ------------------------------------------------------------
 
 def _stats(spark: SparkSession, tables_dir: str, keys: list[str], direction_aware: bool = False) -> DataFrame:
