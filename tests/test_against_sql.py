@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement gives the same rows as DuckDB does."""
+"""Every job with an expected-result SQL statement gives the same rows as DuckDB does."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
 from tradelens.plans import messages, outcomes, report, signals
-from tradelens.plans.reference_sql import jobs_with_sql, reference_sql
+from tradelens.plans.expected_sql import jobs_with_sql, expected_sql
 
 MODULES = (signals, messages, outcomes, report)
 
@@ -23,5 +23,5 @@ def job(name):
 @pytest.mark.parametrize("name", jobs_with_sql())
 def test_job_matches_sql(spark, data_root, folder, name):
     tables = f"{data_root}/{folder}"
-    cols, rows = duckdb_rows(tables, reference_sql(name))
+    cols, rows = duckdb_rows(tables, expected_sql(name))
     assert_same_rows(job(name)(spark, tables), cols, rows)

@@ -154,6 +154,7 @@ def health_counts(status: DataFrame, time_col: str = "received_at") -> DataFrame
     aggs = [F.count(F.lit(1)).alias("n_messages")]
     aggs += [F.count_if(F.col("status") == s).alias(f"n_{s}") for s in STATUSES]
     aggs.append(F.sum("n_bar_lines").alias("n_bars"))
-    return (status.groupBy(F.date_trunc("hour", F.col(time_col)).alias("hour_start"))
-            .agg(*aggs)
-            .withColumn("hour_start", F.col("hour_start").cast("timestamp_ntz")))
+    t = F.col(time_col)
+    # Truncate on the wall clock, with no time zone involved.
+    hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    return status.groupBy(hour_start.alias("hour_start")).agg(*aggs)

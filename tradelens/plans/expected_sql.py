@@ -2,7 +2,7 @@
 
 Each job with a SQL statement has a file ``sql/<job>.sql`` beside this
 module.  The files share a few fragments through ``{{...}}`` markers, which
-`reference_sql` expands:
+`expected_sql` expands:
 
 * ``{{labelled_signals}}``: the WITH clause of ``sql/labelled_signals.sql``
   (distinct rows, typed values, enrichment and synthetic labels);
@@ -43,7 +43,7 @@ def _expand(text: str) -> str:
     return re.sub(r"\{\{num:(.+?)\}\}", lambda m: _NUM.format(c=m.group(1)), text)
 
 
-def reference_sql(job: str) -> str:
+def expected_sql(job: str) -> str:
     """The expanded SQL statement of ``job``."""
     return _expand((SQL_DIR / f"{job}.sql").read_text())
 
