@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tradelens.functions.metrics import drop_absent, key_present
 from tradelens.operators.joins import join_small
+from tradelens.operators.lineage import cut_lineage
 
 
 def ranked_distinct_values(df: DataFrame, group: str, value: str,
@@ -39,9 +41,11 @@ def ranked_distinct_values(df: DataFrame, group: str, value: str,
     vals = drop_absent(df.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
                        .groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"), key_present(["_g", "_v"])))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = (vals.repartitionByRange(parts, "_g", "_v")
-                .withColumn("_pid", F.spark_partition_id())
-                .checkpoint(eager=True))
+    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)  # read by the range sampling and the checkpoint
+    try:
+        bucketed = cut_lineage(vals.repartitionByRange(parts, "_g", "_v").withColumn("_pid", F.spark_partition_id()))
+    finally:
+        vals.unpersist()
     slice_w = Window.partitionBy("_pid", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_before_local", F.coalesce(F.sum("_c").over(slice_w), F.lit(0)))
     totals = bucketed.groupBy("_pid", "_g").agg(F.sum("_c").alias("_part_total"))
@@ -118,21 +122,29 @@ def gaussian_density(df: DataFrame, group: str, value: str, points: int = 100,
 
     The bandwidth is Scott's rule, h = s * n^(-1/5) with the sample standard
     deviation s; the grid runs from min - 2h to max + 2h.  Groups with fewer
-    than two values or no spread have no curve.  Values are first reduced to
-    distinct values with counts, so the grid multiplies that smaller table;
-    each (group, point) sum is then partially aggregated.
+    than two values or no spread have no curve.
+
+    The input is read once: it is reduced to distinct values with counts and
+    checkpointed.  The group parameters come from that table (a two-pass
+    variance, accurate for large values), and the grid multiplies the distinct
+    values rather than the rows; each (group, point) sum is partially
+    aggregated.
     """
-    params = drop_absent(
-        df.groupBy(group)
-        .agg(F.count(value).alias("_n"), F.stddev_samp(value).alias("_s"),
-             F.min(value).alias("_min"), F.max(value).alias("_max"), key_present([group])))
-    params = (params.where((F.col("_n") >= 2) & (F.col("_s") > 0))
+    counts = drop_absent(df.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
+                         .groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"), key_present(["_g", "_v"])))
+    counts = cut_lineage(counts)
+    first = (counts.groupBy(F.col("_g").alias("_mg"))
+             .agg(F.sum("_c").alias("_n"), (F.sum(F.col("_c") * F.col("_v")) / F.sum("_c")).alias("_mean"),
+                  F.min("_v").alias("_min"), F.max("_v").alias("_max")))
+    spread = (join_small(counts, first, F.col("_g") == F.col("_mg"), "inner", max_broadcast_rows)
+              .groupBy("_mg", "_n", "_min", "_max")
+              .agg(F.sum(F.col("_c") * (F.col("_v") - F.col("_mean")) ** 2).alias("_ss")))
+    params = (spread.withColumn("_s", F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
+              .where((F.col("_n") >= 2) & (F.col("_s") > 0))
               .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
               .withColumn("_a", F.col("_min") - 2 * F.col("_h"))
               .withColumn("_b", F.col("_max") + 2 * F.col("_h"))
-              .select(F.col(group).alias("_pg"), "_n", "_h", "_a", "_b"))
-    counts = drop_absent(df.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
-                         .groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"), key_present(["_g", "_v"])))
+              .select(F.col("_mg").alias("_pg"), "_n", "_h", "_a", "_b"))
     joined = join_small(counts, params, F.col("_g") == F.col("_pg"), "inner", max_broadcast_rows)
     grid = joined.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("_a") + F.col("point") * (F.col("_b") - F.col("_a")) / F.lit(points - 1)
