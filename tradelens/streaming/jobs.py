@@ -39,9 +39,15 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, max_files_per_tr
 
 
 def _dedupe(df: DataFrame, key: str, time_col: str, horizon: str | None) -> DataFrame:
+    """Drop re-sent copies by ``key``; with ``horizon``, forget keys older than it.
+
+    Watermarks need a zoned timestamp, so the zone-less arrival time is read
+    in the session zone for that purpose only.
+    """
     if horizon is None:
         return df.dropDuplicates([key])
-    return df.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark([key])
+    timed = df.withColumn("_arrival", F.col(time_col).cast("timestamp"))
+    return timed.withWatermark("_arrival", horizon).dropDuplicatesWithinWatermark([key]).drop("_arrival")
 
 
 def _start(writer, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
