@@ -100,3 +100,19 @@ def test_plans_stay_on_the_jvm_and_prune_columns(spark, data_root):
     plan = signals.pattern_stats(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "Comment" not in plan and "Timeframe" not in plan  # the scan reads only what is used
     assert "SortAggregate" not in plan
+
+
+def test_fitted_priors_feed_the_weight_lookup(spark, data_root, scratch):
+    from tradelens.plans import outcomes as outcome_jobs
+
+    tables = f"{data_root}/sf0.01"
+    priors = outcome_jobs.fit_pattern_priors(spark, tables)
+    path = outcome_jobs.write_pattern_priors(priors, f"{scratch}/priors")
+    n = priors.agg(F.sum("n"), F.sum(F.col("n") * F.col("adjustment"))).first()
+    assert abs(n[1] / n[0]) < 1e-9  # the n-weighted mean adjustment is 0
+    typed = signals.per_signal(signals.raw_signals(spark, tables), "EventType", "Session")
+    looked = scoring.lookup_weights(typed, spark.read.parquet(path), read_table(spark, tables, "session_weights"))
+    assert looked.count() == typed.count()
+    row = looked.where(F.col("EventType") == "Consolidation").first()
+    fitted = priors.where(F.col("pattern") == "Consolidation").first()
+    assert abs(row.prior - fitted.prior) < 1e-12

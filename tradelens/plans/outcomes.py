@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.functions.metrics import performance_stats
 from tradelens.operators import analysis, model, outcomes
 from tradelens.plans import signals
 from tradelens.sources.paths import fresh_run_dir
@@ -40,6 +41,13 @@ def real_outcome_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.real_outcome_report(outcomes.signals_with_outcomes(typed, current(spark, tables_dir)))
 
 
+def real_outcome_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven metrics per market session from real outcomes."""
+    typed = signals.per_signal(signals.raw_signals(spark, tables_dir), "Session")
+    joined = outcomes.signals_with_outcomes(typed, current(spark, tables_dir))
+    return performance_stats(joined, ["Session"], outcome="RealOutcome", pips="RealPips")
+
+
 def real_vs_synthetic_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Synthetic against real win rate per pattern."""
     return outcomes.real_vs_synthetic_gap(_joined(spark, tables_dir, "EventType", "Outcome"))

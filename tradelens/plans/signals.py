@@ -12,6 +12,8 @@ needs through that shuffle.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from tradelens.sources.sinks import write_parquet
 from tradelens.sources.tables import read_table, spread_small_input
 
 TYPED_COLUMNS = list(prepare.TYPED_COLUMNS)
+log = logging.getLogger("tradelens")
 
 
 # --- building blocks -------------------------------------------------------
@@ -132,9 +135,10 @@ def enrich_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five typed signals with the smallest ids, numbered 1-5.
 
-    The typed table's column list is ``typed(spark, tables_dir).columns``;
-    reading it needs no job.
+    The column list of the typed table is logged alongside (and returned by
+    `typed_columns`); reading it needs no job.
     """
+    log.info("typed signal columns: %s", ", ".join(typed_columns(spark, tables_dir)))
     cols = ["DateTime", "Symbol", "EventType", "Session", "EntryPrice", "StopLoss", "TakeProfit"]
     top = prepare.preview(per_signal(typed_rows(spark, tables_dir), *cols), 5)
     return top.select("position", "signal_id", *cols)
@@ -247,13 +251,17 @@ def weight_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "session_adjustment")
 
 
-def weighted_label_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labels scored with the pattern and session weights of the weight tables."""
+def _weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
     sig = per_signal(enriched_rows(spark, tables_dir), "EventType", "Session", "Symbol", "EntryPrice",
                      "StopLoss", "TakeProfit", "RRR")
     weighted = scoring.lookup_weights(sig, read_table(spark, tables_dir, "pattern_weights"),
                                       read_table(spark, tables_dir, "session_weights"))
-    return scoring.label_with_weight_columns(weighted).select("signal_id", *scoring.LABEL_COLUMNS)
+    return scoring.label_with_weight_columns(weighted)
+
+
+def weighted_label_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels scored with the pattern and session weights of the weight tables."""
+    return _weighted(spark, tables_dir).select("signal_id", *scoring.LABEL_COLUMNS)
 
 
 # --- statistics ------------------------------------------------------------
@@ -298,6 +306,16 @@ def monthly_pattern_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stats(spark, tables_dir, ["Year", "Month", "EventType"])
 
 
+def symbol_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven metrics per (symbol, session) pair, to see whether a pair behaves differently by session."""
+    return _stats(spark, tables_dir, ["Symbol", "Session"])
+
+
+def weighted_pattern_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven metrics per pattern over labels scored with the weight tables."""
+    return performance_stats(_weighted(spark, tables_dir), ["EventType"])
+
+
 def direction_aware_pattern_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pattern statistics with results signed by outcome."""
     return _stats(spark, tables_dir, ["EventType"], direction_aware=True)
