@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import reports
+from tradelens.operators import prepare, reports, scoring
 from tradelens.plans import signals
 from tradelens.sources.paths import fresh_run_dir
 from tradelens.sources.sinks import read_csv, write_csv, write_parquet
@@ -33,8 +33,6 @@ STATS_TABLES = (("Pattern", "pattern_stats", "Pattern", "string"),
 
 def processed_signals(raw: DataFrame) -> DataFrame:
     """Typed, enriched and labelled signals, one per signal, in export column order."""
-    from tradelens.operators import prepare, scoring
-
     lab = scoring.label_signals(prepare.enrich_signals(prepare.type_signals(raw)))
     return prepare.distinct_signals(lab, PROCESSED_COLUMNS)
 
