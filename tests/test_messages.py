@@ -119,3 +119,32 @@ def test_encode_commands(spark):
     closes = spark.createDataFrame([(9, 50000001, False)], "order_id bigint, ticket bigint, wait_response boolean")
     box = {r.order_id: (r.kind, r.command, r.channel) for r in orders.outbox(trades, closes).collect()}
     assert box[9] == ("close", "CLOSE|50000001", "push") and box[2][2] == "push" and box[1][2] == "confirmed"
+
+
+def test_quote_gaps_across_range_partitions(spark):
+    import datetime
+
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    base = datetime.datetime(2024, 1, 1)
+    rows = []
+    for i in range(3000):
+        sym = "EURUSD" if i % 3 else f"S{i % 5}"  # one symbol holds two thirds of the quotes
+        t = base + datetime.timedelta(seconds=float(np.round(rng.uniform(0, 86400 * 30), 3)))
+        rows.append((i, t, sym, 1.0, 1.1))
+    rows.append((9999, base, "ONCE", 1.0, 1.1))
+    quotes = spark.createDataFrame(rows, "msg_id bigint, received_at timestamp_ntz, symbol string, bid double, ask double")
+    got = {r.symbol: r for r in feed.quote_gaps(quotes, parts=7).collect()}
+    by_sym = {}
+    for m, t, s, *_ in rows:
+        by_sym.setdefault(s, []).append((t, m))
+    for s, items in by_sym.items():
+        items.sort()
+        gaps = [(b[0] - a[0]).total_seconds() for a, b in zip(items, items[1:])]
+        r = got[s]
+        assert r.n_quotes == len(items) and r.first_received_at == items[0][0] and r.last_received_at == items[-1][0]
+        if gaps:
+            assert abs(r.max_gap_seconds - max(gaps)) < 1e-6, s
+        else:
+            assert r.max_gap_seconds is None

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tradelens.functions.parsing import strict_double, strict_long
+from tradelens.operators.lineage import cut_lineage
 
 # Characters stripped around the body of a reply.
 BODY_SPACE = " \t\r\n"
@@ -158,3 +160,33 @@ def health_counts(status: DataFrame, time_col: str = "received_at") -> DataFrame
     # Truncate on the wall clock, with no time zone involved.
     hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
     return status.groupBy(hour_start.alias("hour_start")).agg(*aggs)
+
+
+def quote_gaps(quotes: DataFrame, parts: int | None = None) -> DataFrame:
+    """Per symbol: quote count, first and last receipt, and the longest gap between successive quotes.
+
+    Quotes are ordered by receipt time, then message id.  The ordering is
+    distributed: quotes are range-partitioned on (symbol, time) and the range
+    index is fixed by a checkpoint, gaps are taken inside each (range,
+    symbol) slice, and the gaps across slice boundaries come from a small
+    table of slice ends.  A symbol that carries a third of the feed is thus
+    spread over many tasks.  ``max_gap_seconds`` is NULL for a single quote.
+    """
+    spark = quotes.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    secs = F.unix_micros(F.col("received_at").cast("timestamp")) / F.lit(1e6)
+    q = quotes.where(F.col("symbol").isNotNull()).select("symbol", "msg_id", "received_at", secs.alias("_t"))
+    ranged = cut_lineage(q.repartitionByRange(parts, "symbol", "_t", "msg_id").withColumn("_pid", F.spark_partition_id()))
+    inside = Window.partitionBy("_pid", "symbol").orderBy("_t", "msg_id")
+    local = ranged.withColumn("_gap", F.col("_t") - F.lag("_t").over(inside))
+    slices = local.groupBy("_pid", "symbol").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_gap").alias("_inner_gap"),
+        F.min_by("received_at", F.struct("_t", "msg_id")).alias("_first"),
+        F.max_by("received_at", F.struct("_t", "msg_id")).alias("_last"),
+        F.min("_t").alias("_t_first"), F.max("_t").alias("_t_last"))
+    across = Window.partitionBy("symbol").orderBy("_pid")
+    slices = slices.withColumn("_edge_gap", F.col("_t_first") - F.lag("_t_last").over(across))
+    return slices.groupBy("symbol").agg(
+        F.sum("_n").alias("n_quotes"),
+        F.min("_first").alias("first_received_at"), F.max("_last").alias("last_received_at"),
+        F.greatest(F.max("_inner_gap"), F.max("_edge_gap")).alias("max_gap_seconds"))

@@ -36,6 +36,25 @@ def current_outcomes(reports: DataFrame) -> DataFrame:
                       "_l.reported_at", "n_reports")
 
 
+def report_timing(reports: DataFrame) -> DataFrame:
+    """Per signal: hours from close to its first report, and from first to current report.
+
+    ``delay_hours`` measures how late the terminal reports a closed trade;
+    ``settle_hours`` how long the signal's outcome kept being corrected.
+    """
+    d = distinct_reports(reports)
+    first = F.min_by(F.struct("reported_at", "closed_at"), F.struct("reported_at", "outcome_id"))
+    agg = d.groupBy("signal_id").agg(first.alias("_f"), F.max("reported_at").alias("_last"))
+
+    def seconds(c):
+        return F.unix_micros(c.cast("timestamp")) / F.lit(1e6)
+
+    return agg.select(
+        "signal_id",
+        ((seconds(F.col("_f.reported_at")) - seconds(F.col("_f.closed_at"))) / 3600.0).alias("delay_hours"),
+        ((seconds(F.col("_last")) - seconds(F.col("_f.reported_at"))) / 3600.0).alias("settle_hours"))
+
+
 def merge_reports(spark: SparkSession, store_dir: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of reports into a report store and return the current outcomes.
 

@@ -47,6 +47,11 @@ def latest_quote_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.latest_quote_by_symbol(feed.quote_table(feed.decoded(replies(spark, tables_dir))))
 
 
+def feed_gap_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest silence between successive quotes of each symbol, with quote count and span."""
+    return feed.quote_gaps(feed.quote_table(feed.decoded(replies(spark, tables_dir))))
+
+
 def feed_health_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages by status and bars per hour of receipt."""
     return feed.health_counts(feed.decoded(replies(spark, tables_dir)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions.metrics import performance_stats
-from tradelens.operators import analysis, model, outcomes
+from tradelens.operators import analysis, model, outcomes, quantiles
 from tradelens.plans import signals
 from tradelens.sources.paths import fresh_run_dir
 from tradelens.sources.sinks import write_parquet
@@ -48,6 +48,19 @@ def real_outcome_session_stats(spark: SparkSession, tables_dir: str) -> DataFram
     return performance_stats(joined, ["Session"], outcome="RealOutcome", pips="RealPips")
 
 
+def outcome_report_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pattern: median and 90th percentile of report delay and of outcome settling time, in hours."""
+    typed = signals.per_signal(signals.raw_signals(spark, tables_dir), "EventType")
+    timing = outcomes.report_timing(read_table(spark, tables_dir, "signal_outcomes"))
+    joined = typed.join(timing, "signal_id", "inner")
+    delay = quantiles.exact_quantiles(joined, "EventType", "delay_hours",
+                                      {"delay_median": 0.5, "delay_p90": 0.9})
+    settle = quantiles.exact_quantiles(joined, "EventType", "settle_hours",
+                                       {"settle_median": 0.5, "settle_p90": 0.9}).drop("n")
+    return delay.join(settle, "EventType", "inner").select(
+        "EventType", "n", "delay_median", "delay_p90", "settle_median", "settle_p90")
+
+
 def real_vs_synthetic_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Synthetic against real win rate per pattern."""
     return outcomes.real_vs_synthetic_gap(_joined(spark, tables_dir, "EventType", "Outcome"))
