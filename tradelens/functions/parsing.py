@@ -93,7 +93,7 @@ def plain_decimal_text(c: Column | str) -> Column:
     Trailing zeros and a trailing point are removed and no exponent is used:
     1.0 gives ``1``, 0.10 gives ``0.1``, 0 gives ``0``.
     """
-    s = _col(c).cast("decimal(38,8)").cast("string")
+    s = _col(c).try_cast("decimal(38,8)").cast("string")
     s = F.regexp_replace(s, r"\.?0+$", "")
     # A value such as -0.000000001 rounds to zero; print it without a sign.
     return F.when(s == "-0", F.lit("0")).otherwise(s)
