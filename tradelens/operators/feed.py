@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tradelens.functions.clock import wall_clock_seconds
 from tradelens.functions.parsing import strict_double, strict_long
 from tradelens.operators.lineage import cut_lineage
 
@@ -174,7 +175,7 @@ def quote_gaps(quotes: DataFrame, parts: int | None = None) -> DataFrame:
     """
     spark = quotes.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    secs = F.unix_micros(F.col("received_at").cast("timestamp")) / F.lit(1e6)
+    secs = wall_clock_seconds("received_at")
     q = quotes.where(F.col("symbol").isNotNull()).select("symbol", "msg_id", "received_at", secs.alias("_t"))
     ranged = cut_lineage(q.repartitionByRange(parts, "symbol", "_t", "msg_id").withColumn("_pid", F.spark_partition_id()))
     inside = Window.partitionBy("_pid", "symbol").orderBy("_t", "msg_id")

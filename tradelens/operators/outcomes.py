@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tradelens.functions.clock import wall_clock_seconds
 from tradelens.functions.metrics import drop_absent, key_present, performance_stats
 from tradelens.operators.series import probability_band
 
@@ -46,9 +47,7 @@ def report_timing(reports: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("reported_at", "closed_at"), F.struct("reported_at", "outcome_id"))
     agg = d.groupBy("signal_id").agg(first.alias("_f"), F.max("reported_at").alias("_last"))
 
-    def seconds(c):
-        return F.unix_micros(c.cast("timestamp")) / F.lit(1e6)
-
+    seconds = wall_clock_seconds
     return agg.select(
         "signal_id",
         ((seconds(F.col("_f.reported_at")) - seconds(F.col("_f.closed_at"))) / 3600.0).alias("delay_hours"),
