@@ -109,7 +109,7 @@ def log_loss(rows: DataFrame, cfg: ScoringConfig) -> float:
     return -r["a"] / r["b"] if r["b"] else float("nan")
 
 
-def score_training_rows(joined: DataFrame, rrr_resolution: float = 0.001) -> DataFrame:
+def score_training_rows(joined: DataFrame, rrr_resolution: float = 0.01) -> DataFrame:
     """Decided, non-held-out signals with a ratio, reduced to counts per (pattern, session, ratio).
 
     The ratio is rounded to ``rrr_resolution`` for fitting only; the
