@@ -54,9 +54,11 @@ def run_signal_report(raw: DataFrame, out_dir: str, mode: str = "errorifexists")
         report = reports.multi_dimension_stats(processed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_parquet(report, f"{out_dir}/report", mode)
+            # At most four names reach the driver: the dimensions that have rows.
+            present = {r.dimension for r in report.select("dimension").distinct().collect()}
             for dim, name, key, key_type in STATS_TABLES:
-                table = reports.dimension_table(report, dim, key, key_type)
-                if not table.isEmpty():
+                if dim in present:
+                    table = reports.dimension_table(report, dim, key, key_type)
                     write_csv(table.orderBy(key), f"{out_dir}/{name}", mode)
         finally:
             report.unpersist()

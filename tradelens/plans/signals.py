@@ -311,6 +311,13 @@ def symbol_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stats(spark, tables_dir, ["Symbol", "Session"])
 
 
+def weekday_hour_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven metrics per (weekday derived from the signal time, hour), a weekday-by-hour grid."""
+    rows = labelled_rows(spark, tables_dir).withColumn("Weekday", prepare.weekday_name("DateTime"))
+    lab = per_signal(rows, "Weekday", "Hour", "Outcome", "ResultPips")
+    return performance_stats(lab, ["Weekday", "Hour"])
+
+
 def weighted_pattern_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven metrics per pattern over labels scored with the weight tables."""
     return performance_stats(_weighted(spark, tables_dir), ["EventType"])
