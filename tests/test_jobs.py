@@ -116,3 +116,11 @@ def test_fitted_priors_feed_the_weight_lookup(spark, data_root, scratch):
     row = looked.where(F.col("EventType") == "Consolidation").first()
     fitted = priors.where(F.col("pattern") == "Consolidation").first()
     assert abs(row.prior - fitted.prior) < 1e-12
+
+
+def test_report_skips_a_statistics_table_without_rows(spark, data_root, scratch):
+    raw = signals.raw_signals(spark, f"{data_root}/sf0.001").withColumn("DayOfWeek", F.lit(None).cast("string"))
+    out = f"{scratch}/no_weekday"
+    rows = report.run_signal_report(raw, out)
+    assert not os.path.exists(f"{out}/day_stats") and os.path.isdir(f"{out}/hour_stats")
+    assert rows.where(F.col("dimension") == "DayOfWeek").count() == 0
