@@ -53,3 +53,11 @@ def test_ingest_writes_typed_table_once(spark, data_root, scratch):
     assert out.count() == raw.select("signal_id").distinct().count()
     empty = raw.limit(0)
     assert signals.ingest(empty, f"{scratch}/empty") is None and not os.path.exists(f"{scratch}/empty")
+
+
+def test_strict_typing_fails_on_a_bad_value(spark):
+    # A made-up log row with a comma decimal.
+    raw = spark.createDataFrame([(1, "2024.01.02 14:00", "1,0845")], "signal_id bigint, DateTime string, EntryPrice string")
+    assert prepare.type_signals(raw).first().EntryPrice is None
+    with pytest.raises(Exception, match="invalid EntryPrice"):
+        prepare.type_signals(raw, strict=True).collect()
