@@ -1,13 +1,13 @@
 """Signal-log jobs: typing, enrichment, scoring, labelling and statistics.
 
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds the
-Parquet tables, and returns a lazy DataFrame.  The chain is
-
-    signal_log -> distinct signals -> typed -> enriched -> labelled -> reports
-
-and up to the labelled table it is one narrow stage after the de-duplicating
-shuffle on ``signal_id``.  Column pruning carries only the columns a report
-needs through that shuffle.
+Parquet tables, and returns a lazy DataFrame.  Typing, enrichment, scoring
+and labelling are per-row projections of the stored log, which Catalyst
+fuses into one stage.  Each job then de-duplicates only the columns it needs
+(re-sent copies are identical, so their derived values are too) and, for
+reports, aggregates: one shuffle for the de-duplication and one for the
+aggregation, each after a map-side partial aggregation.  Column pruning
+keeps every other column out of the scan.
 """
 
 from __future__ import annotations
