@@ -138,11 +138,9 @@ def _best_per_label(rows: DataFrame, cfg: ScoringConfig, label_col: str, candida
     """
     cand = F.explode(F.array(*[F.lit(c) for c in candidates])).alias("_cand")
     x = rows.where(F.col(label_col).isNotNull()).select("*", cand)
-    base = scoring.base_probability("RRR", cfg)
-    other = (scoring.session_weight("Session", cfg) if kind == "pattern"
-             else scoring.pattern_weight("EventType", cfg))
-    p = scoring.success_probability(base + other + F.col("_cand"), cfg) if kind == "pattern" \
-        else scoring.success_probability(base + F.col("_cand") + other, cfg)
+    pattern = F.col("_cand") if kind == "pattern" else scoring.pattern_weight("EventType", cfg)
+    session = F.col("_cand") if kind == "session" else scoring.session_weight("Session", cfg)
+    p = scoring.success_probability(scoring.base_probability("RRR", cfg) + pattern + session, cfg)
     num, _ = _loss_terms(p)
     per = x.groupBy(label_col, "_cand").agg(F.sum(num).alias("_ll"))
     best = per.groupBy(label_col).agg(F.max_by("_cand", "_ll").alias("_best"))
