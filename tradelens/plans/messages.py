@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradelens.operators import feed, orders
+from tradelens.functions.clock import wall_clock_seconds
+from tradelens.operators import feed, orders, quantiles
 from tradelens.sources.paths import fresh_run_dir
 from tradelens.sources.sinks import write_parquet
 from tradelens.sources.tables import read_table, spread_small_input
@@ -133,6 +135,16 @@ def ticket_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.ticket_lifecycle(read_table(spark, tables_dir, "exchange_log"))
 
 
+def ticket_holding_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (symbol, trade type): closed positions and the exact median and 90th percentile of hours held."""
+    life = orders.ticket_lifecycle(read_table(spark, tables_dir, "exchange_log"))
+    held = life.where(F.col("is_closed")).select(
+        F.struct("symbol", "trade_type").alias("_key"),
+        ((wall_clock_seconds("closed_at") - wall_clock_seconds("opened_at")) / 3600.0).alias("hours"))
+    q = quantiles.exact_quantiles(held, "_key", "hours", {"median_hours": 0.5, "p90_hours": 0.9})
+    return q.select("_key.symbol", "_key.trade_type", F.col("n").alias("n_closed"), "median_hours", "p90_hours")
+
+
 def order_ack_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade acknowledgement counts and acceptance rate per symbol."""
     return orders.order_ack_rates(read_table(spark, tables_dir, "exchange_log"))
