@@ -158,20 +158,33 @@ def _best_slope(rows: DataFrame, cfg: ScoringConfig, candidates: list[float]) ->
     return float(best["_cand"])
 
 
+def weight_search_range(cfg: ScoringConfig) -> float:
+    """Largest weight magnitude that can still change a clamped score.
+
+    Beyond it, base + weight + other weight lies outside the final clamp for
+    every ratio, so every larger weight gives the same scores.
+    """
+    others = [abs(v) for v in (*cfg.pattern_weights.values(), *cfg.session_weights.values())] or [0.0]
+    reach = max(cfg.final_max - cfg.base_min, cfg.base_max - cfg.final_min)
+    return reach + 2 * max(others)
+
+
 def fit_score_weights(rows: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, rounds: int = 3,
-                      weight_step: float = 0.005, weight_range: float = 0.3,
-                      slope_range: tuple[float, float] = (0.0, 0.3)) -> ScoringConfig:
+                      weight_step: float = 0.005, slope_range: tuple[float, float] = (-0.5, 1.0)) -> ScoringConfig:
     """Coordinate search of the score's weights on aggregated training rows.
 
     Each round tunes the risk-reward slope, then every pattern weight, then
     every session weight, each by an exhaustive grid evaluated in one Spark
     job (the clamps make the loss flat in places, so a grid is safer than a
-    gradient).  A change is kept only when it lowers the training loss, so
-    the result is never worse on the training rows than the starting weights.
-    Only the parameter vector, one value per label, reaches the driver.
+    gradient).  The weight grid spans `weight_search_range`, beyond which a
+    weight changes no score.  A change is kept only when it lowers the
+    training loss, so the result is never worse on the training rows than
+    the starting weights.  Only the parameter vector, one value per label,
+    reaches the driver.
     """
     rows = rows.cache()
-    grid = _grid(-weight_range, weight_range, weight_step)
+    bound = weight_search_range(cfg)
+    grid = _grid(-bound, bound, weight_step)
     slopes = _grid(slope_range[0], slope_range[1], weight_step)
     best_cfg, best_loss = cfg, log_loss(rows, cfg)
     for _ in range(rounds):
