@@ -3,7 +3,7 @@
 All statistics tables share the seven metrics of
 `tradelens.functions.metrics`.  The batch report computes its four
 dimensions in one scan with grouping sets: every row is expanded once per
-dimension and partially aggregated before the only shuffle.
+dimension and partially aggregated before the aggregation shuffle.
 """
 
 from __future__ import annotations
