@@ -79,6 +79,17 @@ def add_probability_steps(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) ->
             .withColumn("SuccessProbability", success_probability(F.col("p_session"), cfg)))
 
 
+def score(cfg: ScoringConfig = DEFAULT_CONFIG) -> Column:
+    """The clamped success probability of a signal with ``RRR``, ``EventType`` and ``Session``.
+
+    Same value as ``SuccessProbability`` of `add_probability_steps`: the
+    pattern weight is added before the session weight, then the sum is
+    clamped.
+    """
+    p = base_probability("RRR", cfg) + pattern_weight("EventType", cfg) + session_weight("Session", cfg)
+    return success_probability(p, cfg)
+
+
 def outcome_label(p: Column, u: Column) -> Column:
     """``Win`` when the probability is known and the draw is below it, else ``Loss``."""
     return F.when(p.isNotNull() & (u < p), F.lit("Win")).otherwise(F.lit("Loss"))
@@ -131,14 +142,15 @@ def label_by_levels(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str
     names a column of uniform draws to use instead of the keyed draw.
     """
     s = cfg.seed if seed is None else seed
-    scored = add_probability_steps(df, cfg).drop("p_base", "p_pattern", "p_session")
-    u = _draw(key, s, draw)
+    # One projection for both inputs of the label; Spark evaluates the shared
+    # sub-expressions of the clamped score once.
+    scored = df.withColumns({"SuccessProbability": score(cfg), "u": _draw(key, s, draw)})
     pips = direction_aware_raw_pips if direction_aware else raw_pips
-    return (scored
-            .withColumn("u", u)
-            .withColumn("Outcome", outcome_label(F.col("SuccessProbability"), F.col("u")))
-            .withColumn("ResultPips", jpy_scaled(pips(F.col("Outcome"), cfg), "Symbol", cfg)
-                        if "Symbol" in df.columns else pips(F.col("Outcome"), cfg)))
+    labelled = scored.withColumn("Outcome", outcome_label(F.col("SuccessProbability"), F.col("u")))
+    result = pips(F.col("Outcome"), cfg)
+    if "Symbol" in df.columns:
+        result = jpy_scaled(result, "Symbol", cfg)
+    return labelled.withColumn("ResultPips", result)
 
 
 def label_with_weight_columns(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str = "signal_id",
@@ -158,11 +170,9 @@ def label_by_prior(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str
                    draw: str | None = None) -> DataFrame:
     """Fallback labelling: pattern prior (0.5 without patterns), keyed draw, imputed pips."""
     p = prior_probability("EventType", cfg) if "EventType" in df.columns else F.lit(cfg.default_prior)
-    return (df
-            .withColumn("SuccessProbability", p)
-            .withColumn("u", _draw(key, cfg.seed, draw))
-            .withColumn("Outcome", outcome_label(F.col("SuccessProbability"), F.col("u")))
-            .withColumn("ResultPips", imputed_pips(F.col("Outcome"), key, cfg)))
+    out = df.withColumns({"SuccessProbability": p, "u": _draw(key, cfg.seed, draw)})
+    out = out.withColumn("Outcome", outcome_label(F.col("SuccessProbability"), F.col("u")))
+    return out.withColumn("ResultPips", imputed_pips(F.col("Outcome"), key, cfg))
 
 
 def has_levels_and_pattern(df: DataFrame) -> bool:
