@@ -1,4 +1,4 @@
-"""Learned probabilities and re-tuned score weights, judged on held-out signals."""
+"""Learned probabilities and re-tuned score weights, evaluated on held-out signals."""
 
 from __future__ import annotations
 
