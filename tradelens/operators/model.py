@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -75,15 +76,23 @@ def win_probability_model(enriched: DataFrame, outcomes_joined: DataFrame, reg:
     labels = outcomes_joined.select("signal_id", real_label().alias("label"))
     train = (feats.join(labels, "signal_id", "inner")
              .where(F.col("label").isNotNull() & ~held_out()))
-    stages = []
-    for c in CATEGORICAL:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=["RRRNum", "RRRMissing"] + [f"{c}_oh" for c in CATEGORICAL],
-                                  outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                                     elasticNetParam=0.0, maxIter=max_iter))
-    model = Pipeline(stages=stages).fit(train)
+    stages = [
+        # All categories are indexed in one pass over the training rows.
+        StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                      handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
+                      handleInvalid="keep"),
+        VectorAssembler(inputCols=["RRRNum", "RRRMissing"] + [f"{c}_oh" for c in CATEGORICAL],
+                        outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
+                           elasticNetParam=0.0, maxIter=max_iter),
+    ]
+    # The training rows are read once per stage and once per solver pass; keep them.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = Pipeline(stages=stages).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(feats)
     return scored.select("signal_id", vector_to_array("probability")[1].alias("p_win"),
                          held_out().alias("held_out"))
