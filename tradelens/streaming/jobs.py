@@ -98,18 +98,21 @@ def start_signal_labelling(spark: SparkSession, source_dir: str, table_dir: str,
 
 def start_pattern_stats(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                         trigger: dict, max_files_per_trigger: int | None = None,
-                        dedupe_horizon: str | None = None) -> StreamingQuery:
-    """Keep the per-pattern statistics of all distinct signals seen so far.
+                        dedupe_horizon: str | None = None, keys: tuple[str, ...] = ("EventType",)) -> StreamingQuery:
+    """Keep the statistics of all distinct signals seen so far, per pattern (or other ``keys``).
 
-    The state holds the partial sums of each pattern; after every batch the
+    The state holds the partial sums of each group; after every batch the
     whole (small) table is written as that batch's snapshot, and
-    `tradelens.streaming.sinks.latest_snapshot` reads the newest one.
+    `tradelens.streaming.sinks.latest_snapshot` reads the newest one.  Rows
+    with a NULL key form no group.
     """
     lab = labelled_signal_stream(spark, source_dir, max_files_per_trigger, dedupe_horizon)
-    agg = lab.where(F.col("EventType").isNotNull()).groupBy("EventType").agg(*metric_partials())
+    for k in keys:
+        lab = lab.where(F.col(k).isNotNull())
+    agg = lab.groupBy(*keys).agg(*metric_partials())
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(finish_metrics(batch, ["EventType"]), table_dir, epoch_id)
+        write_epoch(finish_metrics(batch, list(keys)), table_dir, epoch_id)
 
     w = agg.writeStream.outputMode("complete").foreachBatch(sink)
     return _start(w, checkpoint_dir, trigger)
