@@ -21,11 +21,11 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 #: For each rule its measure, and the limits between which it abstains: (measure, good up to, bad from).
 RULES: dict[str, tuple[Callable[[Column], Column], float, float]] = {
     "symbols": (lambda m: m["n_symbols"] / m["n_words"], 0.02, 0.1),
-    "repetition": (lambda m: m["n_repeat_words"] / m["n_words"], 0.15, 0.2),
+    "repetition": (lambda m: m["n_repeat_words"] / m["n_words"], 0.2, 0.2),
     "repeated lines": (lambda m: m["n_dup_lines"] / m["n_lines"], 0.3, 0.5),
     "capitals": (lambda m: m["n_capitals"] / m["word_chars"], 0.15, 0.4),
     "exclamations": (lambda m: m["n_exclamations"] / m["n_words"], 0.03, 0.2),
-    "word length": (lambda m: F.abs(F.log(m["word_chars"] / m["n_words"] / 5.5)), 0.6, 1.2),
+    "word length": (lambda m: F.abs(F.log(m["word_chars"] / m["n_words"] / 5.5)), 0.7, 1.2),
 }
 
 
