@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.benchmark_search import without_items
-from tradelens.llm.bpe import decode_ids, encode_texts, vocabulary_file
+from tradelens.llm.bpe import encode_texts, vocabulary_file
 from tradelens.llm.ngram_join import one_per_class
 from tradelens.llm.quality_rules import good_documents
 from tradelens.llm.site_lines import without_site_lines
@@ -40,8 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Return the tokens of each document and the text that they decode to."""
-    vocabulary = vocabulary_file()
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    return encode_texts(docs, vocabulary_file(), decoded=True)
 
 
 STAGES = [

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tradelens.llm.words import BYTE_CODES, INVERSES, POWERS, STRETCH, mixed, pieces, text_bytes
 
 #: Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: The transition table has room for two to this many arcs; an arc that was pushed out is traced again.
 ARC_BITS = 20
 #: Words of up to this many bytes are encoded together, longer ones on their own.
@@ -291,11 +291,12 @@ def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, decoded: bool = False) -> DataFrame:
     """Return ``doc_id`` and ``ids`` for each row: the tokens of its whole text, 4 bytes each, lowest byte first.
 
-    ``vocabulary`` is the path of a tokenizer file that the driver can read.  A null or blank
-    text has no tokens.  Columns besides ``doc_id`` and ``text`` are ignored.
+    ``vocabulary`` is the path of a tokenizer file that the driver can read.  With ``decoded``, the text that the
+    tokens spell is returned as well.  A null or blank text has no tokens.  Columns besides ``doc_id`` and
+    ``text`` are ignored.
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -306,14 +307,17 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
             data, offsets = text_bytes(part.column("text"))
             whole = data.tobytes()
             ids = tokenizer.encode([whole[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            columns = {"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["decoded"] = pa.array(map(tokenizer.decode, ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids binary")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary" + ", decoded string" * decoded
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """Return ``doc_id``, ``ids`` and ``decoded``, the text that the tokens of each row spell."""
+    """Return ``doc_id``, ``ids`` and ``decoded``, the text that the tokens of each row spell; null ids spell nothing."""
     with open(vocabulary, encoding="utf-8") as file:
         spec = encoded.sparkSession.sparkContext.broadcast(file.read())
 
@@ -332,8 +336,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """For each document of a table folder: token count and hashes of its tokens and of the decoded text."""
-    vocabulary = vocabulary_file()
-    encoded = encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    encoded = encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), vocabulary_file(), decoded=True)
+    return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "utf-8"), 256).alias("decoded_sha256"))

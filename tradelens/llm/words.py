@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time, which bounds the memory of a task besides its longest text.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 #: Words are fingerprinted over stretches of this many bytes; the power tables have this length.
 STRETCH = 1 << 18
 
