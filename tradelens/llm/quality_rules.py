@@ -31,6 +31,8 @@ RULES: dict[str, tuple[Callable[[Column], Column], float, float]] = {
 
 #: The chance that a rule votes good on a text with its own defect.
 NEVER = 1e-6
+#: The largest chance that a rule votes bad on a good text; without it, a common defect could pass for normal.
+SELDOM = 0.01
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -92,7 +94,7 @@ def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 200) -> tuple[li
     rules = len(next(iter(counts), ()))
     classes = range(rules + 1)
     sizes = [0.8] + [0.2 / max(1, rules)] * rules
-    shares = [[[0.8, NEVER, 0.2] if r + 1 == c else [0.05, 0.8, 0.15] for r in range(rules)] for c in classes]
+    shares = [[[0.8, NEVER, 0.2] if r + 1 == c else [0.01, 0.9, 0.09] for r in range(rules)] for c in classes]
     for _ in range(rounds if rules else 0):
         totals = [1.0] * len(classes)
         sums = [[[0.1] * 3 for _ in range(rules)] for _ in classes]
@@ -107,6 +109,9 @@ def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 200) -> tuple[li
         for r in range(rules):
             bad, _, none = shares[r + 1][r]
             shares[r + 1][r] = [bad / (bad + none), NEVER, none / (bad + none)]
+            bad, good, none = shares[0][r]
+            bad = min(bad, SELDOM)
+            shares[0][r] = [bad, (1 - bad) * good / (good + none), (1 - bad) * none / (good + none)]
     return sizes, shares
 
 

@@ -36,7 +36,8 @@ def widespread_lines(docs: DataFrame, least_sites: int, site: str = "source") ->
 def without_site_lines(docs: DataFrame, least_sites: int = 10, site: str = "source") -> DataFrame:
     """Remove the lines that spread over ``least_sites`` or more sites, and count them in ``n_removed``.
 
-    ``docs`` needs ``doc_id``, ``text`` and the column named by ``site``; all of its columns are returned.
+    ``docs`` needs ``doc_id``, ``text`` and the column named by ``site``; all of its columns are returned, except
+    an ``n_removed`` of its own.
     Lines are compared without surrounding spaces, and blank lines are left alone.
     A document of which such lines make up more than half is a copied document rather than one with
     boilerplate, and stays whole.  A null site counts as no site, and a null text stays null.  Rows that
@@ -51,12 +52,12 @@ def without_site_lines(docs: DataFrame, least_sites: int = 10, site: str = "sour
              .select(F.col("doc_id").alias("found_id"), "text_key", F.col("lines.at").alias("places"),
                      F.aggregate("lines", F.lit(0), lambda total, line: total + line["chars"]).alias("common_chars")))
     same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["text_key"])
-    goes = F.coalesce(2 * F.col("common_chars") <= F.length(docs["text"]), F.lit(False))
+    goes = F.coalesce(2 * found["common_chars"] <= F.length(docs["text"]), F.lit(False))
     kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda _, at: ~F.array_contains(found["places"], at)), "\n")
     columns = [F.when(goes, kept).otherwise(docs["text"]).alias("text") if name == "text" else docs[name]
                for name in docs.columns if name != "n_removed"]
     return docs.join(found, same, "left").select(
-        *columns, F.when(goes, F.size("places")).otherwise(0).cast("long").alias("n_removed"))
+        *columns, F.when(goes, F.size(found["places"])).otherwise(0).cast("long").alias("n_removed"))
 
 
 def lines_removed(spark: SparkSession, tables: str) -> DataFrame:

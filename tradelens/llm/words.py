@@ -136,7 +136,7 @@ def ngram_codes(words: Fingerprints, n: int) -> Fingerprints:
     """A fingerprint of every run of ``n`` words; a text of one to ``n - 1`` words gives one run of them all."""
     total, counts = len(words.values), np.diff(words.first)
     runs = np.zeros(total, dtype=np.uint64)
-    for k in range(n):
+    for k in range(min(n, total)):
         runs[:total - k] += words.values[k:] * PLACE_CODES[k]
     short = np.flatnonzero((counts > 0) & (counts < n))
     for text in short:
