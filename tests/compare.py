@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("signal_log", "signal_outcomes", "feed_replies", "exchange_log", "trade_intents", "close_intents",
+TABLES = ("signal_log", "signal_outcomes", "feed_replies", "exchange_log", "exchange_times", "feed_backfill", "trade_intents", "close_intents",
           "pattern_weights", "session_weights")
 
 

@@ -13,5 +13,5 @@ def wall_clock_seconds(c: Column | str) -> Column:
     daylight-saving shift enters it.
     """
     t = F.col(c) if isinstance(c, str) else c
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, t).cast("double") / F.lit(1e6)
+    days = F.date_diff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("double")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t).cast("double")

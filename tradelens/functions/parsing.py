@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits with an optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Optional sign and digits only.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # Four-digit year, then one- or two-digit month, day, hour and minute.
-SIGNAL_TIME = r"^([0-9]{4})\.([0-9]{1,2})\.([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})$"
+SIGNAL_TIME = r"^([0-9]{4})\.([0-9]{1,2})\.([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})\z"
 
 # Text that a spreadsheet-style reader treats as a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>")
@@ -93,7 +93,5 @@ def plain_decimal_text(c: Column | str) -> Column:
     Trailing zeros and a trailing point are removed and no exponent is used:
     1.0 gives ``1``, 0.10 gives ``0.1``, 0 gives ``0``.
     """
-    s = _col(c).try_cast("decimal(38,8)").cast("string")
-    s = F.regexp_replace(s, r"\.?0+$", "")
-    # A value such as -0.000000001 rounds to zero; print it without a sign.
-    return F.when(s == "-0", F.lit("0")).otherwise(s)
+    # The explicit pattern prints the same text whatever the session's cast rules are.
+    return F.call_function("format_number", _col(c).try_cast("decimal(38,8)"), F.lit("0.########"))

@@ -121,6 +121,14 @@ def bar_table(dec: DataFrame) -> DataFrame:
                            "_b.close", "_b.volume")
 
 
+def contradictory_bars(bars: DataFrame) -> DataFrame:
+    """The bars whose high lies below their open or close, or whose low lies above one of them."""
+    return (bars.drop("volume")
+            .withColumn("high_too_low", F.col("high") < F.greatest("open", "close"))
+            .withColumn("low_too_high", F.col("low") > F.least("open", "close"))
+            .where("high_too_low OR low_too_high"))
+
+
 def snapshot_table(dec: DataFrame) -> DataFrame:
     """Each ok reply as one nested snapshot: its quote (or NULL) and its bars."""
     d = dec.where(F.col("status") == "ok")

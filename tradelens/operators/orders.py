@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.functions.clock import wall_clock_seconds
 from tradelens.functions.parsing import pipe_fields, plain_decimal_text, strict_long
 
+#: How long the trading client waits for a reply.
+REPLY_TIMEOUT_SECONDS = 10.0
+
 
 def trade_command(trade_type: str = "trade_type", symbol: str = "symbol", volume: str = "volume",
                   price: str = "price") -> Column:
@@ -90,6 +94,15 @@ def decode_exchanges(log: DataFrame) -> DataFrame:
     return out.withColumn("ticket", ticket)
 
 
+def reply_latency(log: DataFrame, times: DataFrame) -> DataFrame:
+    """Each exchange that waited for a reply: its kind, its day and the seconds until the reply, NULL without one."""
+    waited = decode_exchanges(log.where("wait_response")).join(times, "msg_id", "left")
+    seconds = wall_clock_seconds("replied_at") - wall_clock_seconds("sent_at")
+    day = F.col("sent_at").cast("date")
+    return waited.select("kind", day.alias("sent_date"), F.concat_ws(" ", "kind", day).alias("kind_day"),
+                         F.round(seconds, 6).alias("seconds"))
+
+
 def reconcile(log: DataFrame) -> DataFrame:
     """Kind, status and ticket per exchange."""
     return decode_exchanges(log).select("msg_id", "sent_at", "kind", "status", "ticket")

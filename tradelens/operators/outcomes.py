@@ -66,8 +66,9 @@ def merge_reports(spark: SparkSession, store_dir: str, batch: DataFrame) -> Data
     try:
         stored = spark.read.parquet(store_dir)
         new = new.join(stored.select("outcome_id").distinct(), "outcome_id", "left_anti")
-    except AnalysisException:
-        pass  # first merge: the store does not exist yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # on the first merge the store does not exist yet
+            raise
     new.select(*REPORT_COLUMNS).write.mode("append").parquet(store_dir)
     return current_outcomes(spark.read.parquet(store_dir))
 
@@ -129,3 +130,15 @@ def score_vs_real_calibration(joined: DataFrame) -> DataFrame:
         (F.count_if(F.col("RealOutcome") == "Win") / F.count(F.lit(1))).alias("real_win_rate"),
         key_present(["band_lo"]))
     return drop_absent(agg)
+
+
+def equity_curve(current: DataFrame) -> DataFrame:
+    """Trades, net pips, running total and fall from the highest total so far, per closing date.
+
+    The running columns are taken over the dates, one row each.
+    """
+    days = current.groupBy(F.col("closed_at").cast("date").alias("close_date")).agg(
+        F.count(F.lit(1)).alias("trades"), F.coalesce(F.sum("ResultPips"), F.lit(0.0)).alias("net_pips"))
+    so_far = Window.orderBy("close_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (days.withColumn("total_pips", F.sum("net_pips").over(so_far))
+            .withColumn("drawdown_pips", F.greatest(F.max("total_pips").over(so_far), F.lit(0.0)) - F.col("total_pips")))

@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tradelens.functions.metrics import drop_absent, key_present
-from tradelens.operators.joins import join_small
 from tradelens.operators.lineage import cut_lineage
 
 
-def ranked_distinct_values(df: DataFrame, group: str, value: str,
-                           max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def ranked_distinct_values(df: DataFrame, group: str, value: str) -> DataFrame:
     """Distinct (group, value) pairs with global ranks.
 
     Returns ``_g``, ``_v``, ``_c`` (multiplicity), ``_before`` (rows of the
@@ -55,9 +53,7 @@ def ranked_distinct_values(df: DataFrame, group: str, value: str,
                    w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .withColumn("_n", F.sum("_part_total").over(Window.partitionBy("_g")))
                .select(F.col("_pid").alias("_opid"), F.col("_g").alias("_og"), "_offset", "_n"))
-    joined = join_small(local, offsets,
-                        (F.col("_pid") == F.col("_opid")) & (F.col("_g") == F.col("_og")),
-                        "inner", max_broadcast_rows)
+    joined = local.join(offsets, (F.col("_pid") == F.col("_opid")) & (F.col("_g") == F.col("_og")))
     return joined.select("_g", "_v", "_c", (F.col("_before_local") + F.col("_offset")).alias("_before"), "_n")
 
 
@@ -89,13 +85,14 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, floa
     out = picked.select(F.col("_g").alias(group), "n", *probs.keys())
     if whisker is None:
         return out
+    out = cut_lineage(out)  # one row per group, used for the fences and in the result
     fences = (out
               .withColumn("_lo_fence", F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1")))
               .withColumn("_hi_fence", F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1")))
               .select(F.col(group).alias("_fg"), "_lo_fence", "_hi_fence"))
     # Whiskers are values of the group, so the distinct values suffice.
     vals = ranked.select("_g", "_v")
-    ends = (join_small(vals, fences, F.col("_g") == F.col("_fg"), "inner", 1_000_000)
+    ends = (vals.join(fences, F.col("_g") == F.col("_fg"))
             .groupBy("_g")
             .agg(F.min(F.when(F.col("_v") >= F.col("_lo_fence"), F.col("_v"))).alias("lo"),
                  F.max(F.when(F.col("_v") <= F.col("_hi_fence"), F.col("_v"))).alias("hi")))
@@ -116,8 +113,7 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, flo
             .select(group, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(probs)]))
 
 
-def gaussian_density(df: DataFrame, group: str, value: str, points: int = 100,
-                     max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def gaussian_density(df: DataFrame, group: str, value: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density per group on an even grid of ``points`` points.
 
     The bandwidth is Scott's rule, h = s * n^(-1/5) with the sample standard
@@ -136,7 +132,7 @@ def gaussian_density(df: DataFrame, group: str, value: str, points: int = 100,
     first = (counts.groupBy(F.col("_g").alias("_mg"))
              .agg(F.sum("_c").alias("_n"), (F.sum(F.col("_c") * F.col("_v")) / F.sum("_c")).alias("_mean"),
                   F.min("_v").alias("_min"), F.max("_v").alias("_max")))
-    spread = (join_small(counts, first, F.col("_g") == F.col("_mg"), "inner", max_broadcast_rows)
+    spread = (counts.join(first, F.col("_g") == F.col("_mg"))
               .groupBy("_mg", "_n", "_min", "_max")
               .agg(F.sum(F.col("_c") * (F.col("_v") - F.col("_mean")) ** 2).alias("_ss")))
     params = (spread.withColumn("_s", F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
@@ -145,7 +141,7 @@ def gaussian_density(df: DataFrame, group: str, value: str, points: int = 100,
               .withColumn("_a", F.col("_min") - 2 * F.col("_h"))
               .withColumn("_b", F.col("_max") + 2 * F.col("_h"))
               .select(F.col("_mg").alias("_pg"), "_n", "_h", "_a", "_b"))
-    joined = join_small(counts, params, F.col("_g") == F.col("_pg"), "inner", max_broadcast_rows)
+    joined = counts.join(params, F.col("_g") == F.col("_pg"))
     grid = joined.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("_a") + F.col("point") * (F.col("_b") - F.col("_a")) / F.lit(points - 1)
     z = (x - F.col("_v")) / F.col("_h")

@@ -63,7 +63,7 @@ def report_summary(report: DataFrame) -> DataFrame:
     """
     pct = F.round(F.col("win_rate") * 100.0, 2) + F.lit(0.0)
     exp = F.round(F.col("expectancy"), 2) + F.lit(0.0)
-    exp_text = F.coalesce(F.format_string("%.2f", F.col("expectancy_pips")), F.lit("n/a"))
+    exp_text = F.when(exp.isNull(), "n/a").otherwise(F.format_string("%.2f", exp))
     return (report
             .withColumn("win_rate_pct", pct)
             .withColumn("expectancy_pips", exp)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tradelens.config import DEFAULT_CONFIG, ScoringConfig
 from tradelens.functions.draws import keyed_standard_normal, keyed_uniform
-from tradelens.operators.joins import join_small
 from tradelens.operators.prepare import add_risk_reward
 
 LABEL_COLUMNS = ("SuccessProbability", "u", "Outcome", "ResultPips")
@@ -197,22 +196,20 @@ def label_signals(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str =
 
 
 def lookup_weights(signals: DataFrame, pattern_weights: DataFrame, session_weights: DataFrame,
-                   default_prior: float = 0.5, max_broadcast_rows: int = 100_000) -> DataFrame:
+                   default_prior: float = 0.5) -> DataFrame:
     """Attach pattern and session weights from weight tables, with defaults.
 
     Adds ``pattern_adjustment`` (0 without a match), ``prior`` (0.5 without a
     match or when the table's prior is NULL) and ``session_adjustment``.  Keys
     match exactly; NULL never matches.  The weight tables are unique by key,
-    so no signal is lost or repeated.  They are broadcast only after a check
-    that they hold at most ``max_broadcast_rows`` rows; larger tables take a
-    shuffle join instead.
+    so no signal is lost or repeated.
     """
     pw = pattern_weights.select(F.col("pattern").alias("_pattern"),
                                 F.col("adjustment").alias("_p_adj"), F.col("prior").alias("_prior"))
     sw = session_weights.select(F.col("session").alias("_session"),
                                 F.col("adjustment").alias("_s_adj"))
-    out = join_small(signals, pw, F.col("EventType") == F.col("_pattern"), "left", max_broadcast_rows)
-    out = join_small(out, sw, F.col("Session") == F.col("_session"), "left", max_broadcast_rows)
+    out = signals.join(pw, F.col("EventType") == F.col("_pattern"), "left")
+    out = out.join(sw, F.col("Session") == F.col("_session"), "left")
     return (out
             .withColumn("pattern_adjustment", F.coalesce(F.col("_p_adj"), F.lit(0.0)))
             .withColumn("prior", F.coalesce(F.col("_prior"), F.lit(default_prior)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tradelens.functions.clock import wall_clock_seconds
 from tradelens.functions.metrics import drop_absent, key_present
 from tradelens.operators.quantiles import approx_quantiles, exact_quantiles, gaussian_density
 
@@ -82,3 +83,27 @@ def calibration_by_probability(labelled: DataFrame) -> DataFrame:
                 (F.count_if(F.col("Outcome") == "Win") / F.count(F.lit(1))).alias("win_rate"),
                 key_present(["band_lo"])))
     return drop_absent(agg)
+
+
+def loss_streaks(signals: DataFrame) -> DataFrame:
+    """Per pattern: signals, losses, runs of consecutive losses, and the longest run with its first loss.
+
+    A run is named by the number of wins before it.  Wins are counted within each hour of a pattern and
+    the sums of earlier hours added, so that no task has to order a whole pattern.
+    """
+    timed = (signals.where("EventType IS NOT NULL AND DateTime IS NOT NULL")
+             .withColumn("hour_number", F.floor(wall_clock_seconds("DateTime") / 3600))
+             .withColumn("win", (F.col("Outcome") == "Win").cast("long")))
+    hours = timed.groupBy("EventType", "hour_number").agg(F.sum("win").alias("hour_wins"))
+    earlier = Window.partitionBy("EventType").orderBy("hour_number").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("EventType", "hour_number", F.coalesce(F.sum("hour_wins").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("EventType", "hour_number").orderBy("DateTime", "signal_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = (timed.withColumn("wins", F.sum("win").over(so_far)).join(hours, ["EventType", "hour_number"])
+            .groupBy("EventType", (F.col("before") + F.col("wins")).alias("run"))
+            .agg(F.count(F.lit(1)).alias("signals"), F.sum(1 - F.col("win")).alias("losses"),
+                 F.min(F.when(F.col("win") == 0, F.col("DateTime"))).alias("start")))
+    return runs.groupBy("EventType").agg(
+        F.sum("signals").alias("n_signals"), F.sum("losses").alias("n_losses"),
+        F.count_if(F.col("losses") > 0).alias("n_streaks"), F.max("losses").alias("longest_streak"),
+        F.min_by("start", F.struct(-F.col("losses"), F.col("start"))).alias("longest_start"))

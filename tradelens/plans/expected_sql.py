@@ -7,7 +7,8 @@ module.  The files share a few fragments through ``{{...}}`` markers, which
 * ``{{labelled_signals}}``: the WITH clause of ``sql/labelled_signals.sql``
   (distinct rows, typed values, enrichment and synthetic labels);
 * ``{{decoded_replies}}`` and ``{{decoded_exchanges}}``: WITH clauses that
-  decode the feed replies and the exchange log;
+  decode the feed replies and the exchange log, and ``{{backfill_replies}}``
+  does the same for the replies that were requested again;
 * ``{{num:EXPR}}``: EXPR read as a plain decimal number, else NULL;
 * ``{{metrics}}``: the seven metrics from columns ``total_trades``,
   ``wins``, ``aw`` and ``al`` (mean win and loss pips) of the aggregate.
@@ -38,7 +39,9 @@ _METRICS = ("total_trades, wins, total_trades - wins AS losses, wins::DOUBLE / t
 def _expand(text: str) -> str:
     text = text.replace("{{labelled_signals}}", (SQL_DIR / "labelled_signals.sql").read_text())
     text = text.replace("{{metrics}}", _METRICS)
-    text = text.replace("{{decoded_replies}}", (SQL_DIR / "decoded_replies.sql").read_text())
+    replies = (SQL_DIR / "decoded_replies.sql").read_text()
+    text = text.replace("{{decoded_replies}}", replies)
+    text = text.replace("{{backfill_replies}}", replies.replace("feed_replies", "feed_backfill"))
     text = text.replace("{{decoded_exchanges}}", (SQL_DIR / "decoded_exchanges.sql").read_text())
     return re.sub(r"\{\{num:(.+?)\}\}", lambda m: _NUM.format(c=m.group(1)), text)
 

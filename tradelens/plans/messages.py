@@ -16,12 +16,12 @@ from tradelens.functions.clock import wall_clock_seconds
 from tradelens.operators import feed, orders, quantiles
 from tradelens.sources.paths import fresh_run_dir
 from tradelens.sources.sinks import write_parquet
-from tradelens.sources.tables import read_table, spread_small_input
+from tradelens.sources.tables import read_table
 
 
 def replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct captured feed replies."""
-    return feed.distinct_replies(spread_small_input(read_table(spark, tables_dir, "feed_replies")))
+    return feed.distinct_replies(read_table(spark, tables_dir, "feed_replies"))
 
 
 def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +39,16 @@ def feed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.bar_table(feed.decoded(replies(spark, tables_dir)))
 
 
+def feed_bar_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars of captured and re-requested ok replies whose high or low contradicts their open or close."""
+    found = None
+    for source in ("feed_replies", "feed_backfill"):
+        bars = feed.bar_table(feed.decoded(feed.distinct_replies(read_table(spark, tables_dir, source))))
+        bars = feed.contradictory_bars(bars).select(F.lit(source).alias("source"), "*")
+        found = bars if found is None else found.unionByName(bars)
+    return found
+
+
 def feed_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested snapshot (quote and bars) of each ok reply."""
     return feed.snapshot_table(feed.decoded(replies(spark, tables_dir)))
@@ -115,6 +125,19 @@ def exchange_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.reconcile(read_table(spark, tables_dir, "exchange_log"))
 
 
+def exchange_reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per kind of command and day: how many exchanges were answered, how many late, and how fast."""
+    waited = orders.reply_latency(read_table(spark, tables_dir, "exchange_log"),
+                                  read_table(spark, tables_dir, "exchange_times"))
+    counts = waited.groupBy("kind", "sent_date", "kind_day").agg(
+        F.count(F.lit(1)).alias("n_waited"), F.count("seconds").alias("n_answered"),
+        F.count_if(F.col("seconds") > orders.REPLY_TIMEOUT_SECONDS).alias("n_late"),
+        F.max("seconds").alias("max_seconds"))
+    middle = quantiles.exact_quantiles(waited, "kind_day", "seconds", {"median_seconds": 0.5, "p95_seconds": 0.95})
+    return counts.join(middle, "kind_day", "left").select(
+        "kind", "sent_date", "n_waited", "n_answered", "n_late", "median_seconds", "p95_seconds", "max_seconds")
+
+
 def trade_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded replies to trade commands."""
     return orders.trade_acks(read_table(spark, tables_dir, "exchange_log"))

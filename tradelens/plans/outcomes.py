@@ -48,6 +48,11 @@ def real_outcome_session_stats(spark: SparkSession, tables_dir: str) -> DataFram
     return performance_stats(joined, ["Session"], outcome="RealOutcome", pips="RealPips")
 
 
+def real_equity_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net result, running total and drawdown in pips per closing date of the current outcomes."""
+    return outcomes.equity_curve(current(spark, tables_dir))
+
+
 def outcome_report_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pattern: median and 90th percentile of report delay and of outcome settling time, in hours."""
     typed = signals.per_signal(signals.raw_signals(spark, tables_dir), "EventType")

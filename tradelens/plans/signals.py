@@ -22,7 +22,7 @@ from tradelens.functions.parsing import is_null_token, parse_signal_time, strict
 from tradelens.operators import prepare, reports, scoring, series
 from tradelens.sources.paths import fresh_run_dir
 from tradelens.sources.sinks import write_parquet
-from tradelens.sources.tables import read_table, spread_small_input
+from tradelens.sources.tables import read_table
 
 TYPED_COLUMNS = list(prepare.TYPED_COLUMNS)
 log = logging.getLogger("tradelens")
@@ -36,7 +36,7 @@ log = logging.getLogger("tradelens")
 
 def raw_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored signal log with its declared schema."""
-    return spread_small_input(read_table(spark, tables_dir, "signal_log"))
+    return read_table(spark, tables_dir, "signal_log")
 
 
 def typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,6 +291,11 @@ def hour_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stats(spark, tables_dir, ["Hour"])
 
 
+def pattern_loss_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive losses per pattern in signal time order."""
+    return series.loss_streaks(labelled(spark, tables_dir, "EventType", "DateTime", "Outcome"))
+
+
 def symbol_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven metrics per traded symbol as stored."""
     return _stats(spark, tables_dir, ["Symbol"])

@@ -21,6 +21,7 @@ SIGNAL_OUTCOMES_SCHEMA = (
 FEED_REPLIES_SCHEMA = "msg_id BIGINT, received_at TIMESTAMP_NTZ, reply STRING"
 EXCHANGE_LOG_SCHEMA = (
     "msg_id BIGINT, sent_at TIMESTAMP_NTZ, command STRING, wait_response BOOLEAN, reply STRING")
+EXCHANGE_TIMES_SCHEMA = "msg_id BIGINT, replied_at TIMESTAMP_NTZ"
 TRADE_INTENTS_SCHEMA = (
     "order_id BIGINT, signal_id BIGINT, trade_type STRING, symbol STRING, volume DOUBLE, "
     "price DOUBLE, wait_response BOOLEAN, created_at TIMESTAMP_NTZ")
@@ -33,7 +34,9 @@ SCHEMAS = {
     "signal_log": SIGNAL_LOG_SCHEMA,
     "signal_outcomes": SIGNAL_OUTCOMES_SCHEMA,
     "feed_replies": FEED_REPLIES_SCHEMA,
+    "feed_backfill": FEED_REPLIES_SCHEMA,
     "exchange_log": EXCHANGE_LOG_SCHEMA,
+    "exchange_times": EXCHANGE_TIMES_SCHEMA,
     "trade_intents": TRADE_INTENTS_SCHEMA,
     "close_intents": CLOSE_INTENTS_SCHEMA,
     "pattern_weights": PATTERN_WEIGHTS_SCHEMA,
@@ -51,20 +54,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than cores.
-
-    Parsing text columns is CPU-bound work in the scan stage, and a small
-    table stored in one or two row groups would otherwise be parsed by one or
-    two tasks.  A large table already has more splits than cores, so this
-    adds no shuffle there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_signal_text_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a tab-separated signal log with a header, every column as text.
 
