@@ -7,8 +7,8 @@ import math
 
 import duckdb
 
-TABLES = ("signal_log", "signal_outcomes", "feed_replies", "exchange_log", "exchange_times", "feed_backfill", "trade_intents", "close_intents",
-          "pattern_weights", "session_weights")
+TABLES = ("signal_log", "signal_outcomes", "feed_replies", "exchange_log", "exchange_times", "feed_backfill",
+          "trade_intents", "close_intents", "pattern_weights", "session_weights")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
