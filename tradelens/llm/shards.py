@@ -35,6 +35,7 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_bytes:
     sizes = mixed.groupBy("bucket").count()
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    starts = stored(starts, "bucket_starts")  # its size is then known, so that a small one is broadcast at once
     place = F.col("start") + F.col("at")
     return mixed.join(starts, "bucket").select(
         "doc", (place % shards).cast("int").alias("shard"), F.floor(place / shards).alias("slot"))
