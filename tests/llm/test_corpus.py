@@ -165,6 +165,18 @@ def test_repeated_passages_go_but_once(spark):
     assert len(found) == len(rows)
 
 
+def test_passages_go_from_within_long_sentences(spark):
+    """A passage without a full stop goes but for a few words at its ends, wherever it starts."""
+    passage = invented(71, 60).replace(".", "").lower()
+    rows = [(1, passage), (2, passage), (3, f"{invented(72, 31)} so {passage} and {invented(73, 40)}")]
+    found = {r.doc_id: r.text for r in passages.without_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == passage
+    left = set(words_of(found[3]))
+    assert not left & set(words_of(passage)[15:-15]) - set(words_of(rows[2][1].replace(passage, "")))
+    assert found[3].startswith(invented(72, 31)[:60]) and found[3].endswith(invented(73, 40)[-60:])
+
+
 def test_site_lines_go_and_copied_documents_stay(spark):
     rows = [(i, f"{invented(i, 40)}\n Read our terms. \n{invented(50 + i, 30)}", f"site{i % 12}") for i in range(24)]
     rows += [(100 + i, invented(999, 50), f"site{i}") for i in range(12)]
