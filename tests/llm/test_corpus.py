@@ -177,6 +177,16 @@ def test_passages_go_from_within_long_sentences(spark):
     assert found[3].startswith(invented(72, 31)[:60]) and found[3].endswith(invented(73, 40)[-60:])
 
 
+def test_ends_of_passages_and_short_texts_go(spark):
+    """Short last sentences go with their passage, and so does a copy of a text with few words."""
+    passage = invented(74, 45) + " It ends. So it does."
+    rows = [(1, f"{passage}\n{invented(75, 40)}"), (2, f"{invented(76, 40)}\n{passage}"), (3, passage),
+            (4, "Two words."), (5, "Two words."), (None, "Two words."), (None, "Only here."), (None, "Only here.")]
+    found = Counter((r.doc_id, r.text) for r in passages.without_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == Counter([rows[0], (2, invented(76, 40) + "\n"), (3, ""), rows[3], (5, ""), (None, ""), *rows[6:]])
+
+
 def test_site_lines_go_and_copied_documents_stay(spark):
     rows = [(i, f"{invented(i, 40)}\n Read our terms. \n{invented(50 + i, 30)}", f"site{i % 12}") for i in range(24)]
     rows += [(100 + i, invented(999, 50), f"site{i}") for i in range(12)]

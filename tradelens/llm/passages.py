@@ -1,7 +1,8 @@
 """Repeated passages across documents, found by sliding spans of sentences.
 
 Texts are cut into sentences, and long sentences into pieces at places that their words decide, so that equal passages
-are cut alike wherever they stand.  From every cut a span runs forward until it has enough words.  The spans of all documents are grouped by a 64-bit hash of their words; where a span occurs again, all of it is
+are cut alike wherever they stand.  From every cut a span runs forward, and another one back, until it has enough
+words.  The spans of all documents are grouped by a 64-bit hash of their words; where a span occurs again, all of it is
 removed, except in the first document and there in the first place.
 """
 
@@ -58,14 +59,22 @@ def sentences(texts: pa.Array) -> Sentences:
 
 
 def spans(texts: pa.Array, least_words: int, found: Sentences | None = None) -> tuple[np.ndarray, ...]:
-    """Every span: its hash, its text, its first sentence in it, its number of sentences, and whether it recurs there."""
+    """Every span: its hash, its text, its first sentence in it, its number of sentences, and whether it recurs there.
+
+    A text with too few words for a span is one as a whole.
+    """
     found = found or sentences(texts)
     edges, first = found.edges, found.first
     every = np.arange(len(edges) - 1)
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     ahead = np.searchsorted(edges, edges[:-1] + least_words)
+    back = np.searchsorted(edges, edges[1:] - least_words, side="right") - 1
     onward = ahead <= first[owner + 1]
-    start, stop = every[onward], ahead[onward]
+    backward = (back >= first[owner]) & (ahead[back] != every + 1)
+    words = np.diff(edges[first])
+    short = np.flatnonzero((words > 0) & (words < least_words))
+    start = np.concatenate([every[onward], back[backward], first[short]])
+    stop = np.concatenate([ahead[onward], every[backward] + 1, first[short + 1]])
     owner = owner[start]
     low, high = edges[start], edges[stop]
     sums = np.zeros(len(found.codes) + 1, dtype=np.uint64)
