@@ -187,14 +187,17 @@ def test_ends_of_passages_and_short_texts_go(spark):
     assert found == Counter([rows[0], (2, invented(76, 40) + "\n"), (3, ""), rows[3], (5, ""), (None, ""), *rows[6:]])
 
 
-def test_site_lines_go_and_copied_documents_stay(spark):
+def test_site_lines_go_from_every_text_but_copying_makes_none(spark):
     rows = [(i, f"{invented(i, 40)}\n Read our terms. \n{invented(50 + i, 30)}", f"site{i % 12}") for i in range(24)]
     rows += [(100 + i, invented(999, 50), f"site{i}") for i in range(12)]
-    rows += [(200, None, "site1"), (201, "Read our terms.", None), (202, "\n\n", "site2")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("places", F.lit(3))
+    rows += [(120 + i, f"{invented(998, 90)} {i}\n{invented(997, 30)}", f"site{i}") for i in range(12)]
+    rows += [(200, None, "site1"), (202, "\n\n", "site2")]
+    mostly = [(201, "Read our terms.", None), (203, "Read our terms.\nHello", "site3"), (204, "Read our terms.\nHello", "site4")]
+    docs = spark.createDataFrame(rows + mostly, "doc_id long, text string, source string").withColumn("places", F.lit(3))
     found = {r.doc_id: r for r in site_lines.without_site_lines(docs).collect()}
     assert all(found[i].text == rows[i][1].replace(" Read our terms. \n", "") and found[i].n_removed == 1 for i in range(24))
     assert all(found[r[0]].text == r[1] for r in rows[24:])
+    assert [found[r[0]].text for r in mostly] == ["", "Hello", "Hello"]
 
 
 def test_shards_are_even_and_hold_every_row(odd_docs):

@@ -66,6 +66,14 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     a word have no links and are their own class.  Rows that repeat a ``doc_id`` count as documents
     of their own, and rows without one are grouped like all others.
     """
+    return classed_texts(docs, threshold, recall, n, block).select("doc_id", "class_id", "text_id", "n_links")
+
+
+def classed_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, n: int = 5, block: int = 512) -> DataFrame:
+    """The rows of ``similar_documents`` with ``text_key``, the MD5 of the text, and ``kept_key``, that of the class's first text.
+
+    ``kept_key`` is null for texts without a word.
+    """
     bands, rows = choose_bands(threshold, recall)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,15 +95,17 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     classed = (texts.select("text_key", "text_id", "copies").join(links, "text_key", "left")
                .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
                .withColumn("root", F.coalesce("root", "text_key")))
-    classes = classed.groupBy("root").agg(F.min("text_id").alias("class_id"))
+    classes = classed.groupBy("root").agg(
+        F.min("text_id").alias("class_id"),
+        F.min(F.struct(F.col("text_id").isNull(), "text_id", "text_key"))["text_key"].alias("kept_key"))
     classed = classed.join(classes, "root").select(
-        "text_key", "text_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        F.col("text_key").alias("classed_key"), "text_id", "class_id", "kept_key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     alone = F.col("bands").isNull()
-    return (sketches.select("doc_id", F.when(~alone, F.col("text_key")).alias("text_key"), "bands")
-            .join(classed, "text_key", "left")
+    return (sketches.select("doc_id", "text_key", F.when(~alone, F.col("text_key")).alias("classed_key"), "bands")
+            .join(classed, "classed_key", "left")
             .select("doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
                     F.when(alone, F.col("doc_id")).otherwise(F.col("text_id")).alias("text_id"),
-                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
+                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "text_key", "kept_key"))
 
 
 def _verified_links(keyed: DataFrame, texts: DataFrame, threshold: float, n: int, block: int) -> DataFrame:
