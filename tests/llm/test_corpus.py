@@ -237,6 +237,17 @@ def test_main_text_of_pages(spark):
     assert [found[i] for i in (20, 21, 22, 23)] == ["", "", "Only this\nand é", "cut\noff"]
 
 
+def test_copies_of_a_page_make_no_template(spark):
+    page = "<body><h1>{0}</h1><div class=x>{1}</div><p>{0} it is</p></body>"
+    rows = [(i, "http://h.com/1", page.format("Copied", "Same")) for i in range(20)]
+    rows += [(20 + i, "http://h.com/2", page.format(f"Own {i}", "Same" if i else "Differs")) for i in range(5)]
+    found = {r.page_id: r.text for r in page_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == "Copied\nCopied it is" for i in range(20))
+    assert found[20] == "Own 0\nDiffers\nOwn 0 it is"
+    assert all(found[20 + i] == f"Own {i}\nOwn {i} it is" for i in range(1, 5))
+
+
 def test_pipeline_ends_with_tokens_of_clean_documents(spark, scratch):
     docs = [(i, invented(i, 120), "en", f"s{i % 3}", 0) for i in range(30)] + [(50, invented(4, 120), "en", "s1", 0), (51, "x", "en", "s1", 0)]
     spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(

@@ -2,7 +2,7 @@
 
 Every page is cut into blocks of text, each in a slot of the page's tree of elements; siblings of one kind share a
 slot.  The trees of the pages of a host are aligned with the host's most frequent tree by simple tree matching.
-Slots that hold the same text on nearly all pages are the host's template, and slots whose text varies are content.
+A text that stands in one slot on nearly all distinct pages is the host's template, and all other text is content.
 Menus, adverts and other parts that vary from page to page are known by their elements and class names.
 """
 
@@ -48,7 +48,7 @@ BOILERPLATE_WORDS = frozenset(
 #: In an article these hold its headline.
 HEADLINE = frozenset({"header"})
 DEEPEST = 100
-#: A slot is template if one text stands in it on this share of the host's pages, of which there are at least so many.
+#: A slot is template if one text stands in it on this share of the host's distinct pages, of which there are at least so many.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.8, 5
 
 
@@ -233,16 +233,20 @@ def main_text(pages: DataFrame) -> DataFrame:
     aligned = stored(trees.join(models, "host").select("host", "tree", "model")
                      .mapInArrow(align, "host string, tree string, slots array<int>"), "aligned_trees")
     placed = parsed.join(aligned, ["host", "tree"])
-    slot = F.get("slots", F.col("block.slot"))
-    texts = (placed.select("host", "slots", F.explode("blocks").alias("block"))
-             .groupBy("host", slot.alias("slot"), F.xxhash64("block.text").alias("text")).count())
-    sizes = trees.groupBy("host").agg(F.sum("count").alias("pages"))
-    template = (texts.where("slot >= 0").groupBy("host", "slot").agg(F.max("count").alias("same"), F.sum("count").alias("all"))
-                .join(sizes, "host").where((F.col("pages") >= CONSTANT_PAGES) & (F.col("same") >= CONSTANT_SHARE * F.col("all"))
-                                           & (F.col("same") >= CONSTANT_SHARE * F.col("pages")))
-                .groupBy("host").agg(F.collect_set("slot").alias("constant")))
-    content = F.filter("blocks", lambda block: ~F.array_contains(
-        F.coalesce("constant", F.array().cast("array<int>")), F.get(F.col("slots"), block["slot"])))
+    marks = F.transform("blocks", lambda block: F.struct(
+        F.get(F.col("slots"), block["slot"]).alias("slot"), F.xxhash64(block["text"]).alias("text")))
+    # Copies of a page say nothing about its host's template, so each content counts once.
+    contents = stored(placed.select("host", marks.alias("marks")).distinct(), "page_contents")
+    texts = contents.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark.slot", "mark.text").count()
+    sizes = contents.groupBy("host").agg(F.count("*").alias("pages"))
+    template = (texts.where("slot >= 0").groupBy("host", "slot")
+                .agg(F.max(F.struct("count", "text")).alias("most"), F.sum("count").alias("all"))
+                .join(sizes, "host").where((F.col("pages") >= CONSTANT_PAGES)
+                                           & (F.col("most.count") >= CONSTANT_SHARE * F.col("all"))
+                                           & (F.col("most.count") >= CONSTANT_SHARE * F.col("pages")))
+                .groupBy("host").agg(F.collect_set(F.struct("slot", F.col("most.text").alias("text"))).alias("constant")))
+    content = F.filter("blocks", lambda block: ~F.coalesce(F.exists("constant", lambda own: (
+        own["slot"] == F.get(F.col("slots"), block["slot"])) & (own["text"] == F.xxhash64(block["text"]))), F.lit(False)))
     return placed.join(stored(template, "page_templates"), "host", "left").select(
         "page_id", "url", F.array_join(F.transform(content, lambda block: block["text"]), "\n").alias("text"))
 
