@@ -248,6 +248,12 @@ def test_copies_of_a_page_make_no_template(spark):
     assert all(found[20 + i] == f"Own {i}\nOwn {i} it is" for i in range(1, 5))
 
 
+def test_deeply_nested_elements_close_only_themselves():
+    deep = "<div>" * 150 + "<nav>Menu</nav>Deep" + "</div>" * 150
+    _, blocks = page_text.page_blocks(f"<div><article><p>First</p>{deep}<p>Last</p></article></div>Outside")
+    assert [text for _, text in blocks] == ["First", "Deep", "Last"]
+
+
 def test_pipeline_ends_with_tokens_of_clean_documents(spark, scratch):
     docs = [(i, invented(i, 120), "en", f"s{i % 3}", 0) for i in range(30)] + [(50, invented(4, 120), "en", "s1", 0), (51, "x", "en", "s1", 0)]
     spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(

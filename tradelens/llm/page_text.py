@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -47,6 +48,7 @@ BOILERPLATE_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar widget".split())
 #: In an article these hold its headline.
 HEADLINE = frozenset({"header"})
+#: Elements nested deeper share the slot of the element around them.
 DEEPEST = 100
 #: A slot is template if one text stands in it on this share of the host's distinct pages, of which there are at least so many.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.8, 5
@@ -81,9 +83,15 @@ def page_blocks(page: str) -> tuple[str, list[tuple[int, str]]]:
     """
     root = Slot("")
     stack = [Element("", root, False, False)]
+    still_open: Counter[str] = Counter()
     blocks: list[tuple[Slot, bool, str]] = []
     words: list[str] = []
 
+    def close() -> str:
+        name = stack.pop().name
+        still_open[name] -= 1
+        return name
+
     def end_block() -> None:
         if words and not stack[-1].skipped:
             text = " ".join(html.unescape("".join(words)).split())
@@ -103,12 +111,15 @@ def page_blocks(page: str) -> tuple[str, list[tuple[int, str]]]:
             continue
         end_block()
         if tag["close"]:
-            if any(element.name == name for element in stack):
-                while stack.pop().name != name:
+            if still_open[name]:
+                while close() != name:
                     pass
             continue
-        _end_before(stack, name)
-        if name == "hr" or len(stack) > DEEPEST:
+        if stack[-1].name == "p":
+            close()
+        while stack[-1].name in ENDED_BY_NEXT.get(name, ()):
+            close()
+        if name == "hr":
             continue
         labels = [(key.lower(), value.strip("\"'").lower()) for key, value in ATTRIBUTE.findall(tag["attributes"])]
         kind = ".".join([name, *re.findall(r"[a-z_-]+", next((v for k, v in labels if k == "class"), ""))[:3]])
@@ -119,9 +130,11 @@ def page_blocks(page: str) -> tuple[str, list[tuple[int, str]]]:
             skipped = False
         if name in ("article", "main") and not skipped:
             while stack[-1].skipped and stack[-1].name in ("nav", "header", "menu"):  # never closed
-                stack.pop()
+                close()
             inside = inside or name == "article"
-        stack.append(Element(name, stack[-1].slot.part(kind), skipped or stack[-1].skipped, inside))
+        slot = stack[-1].slot.part(kind) if len(stack) <= DEEPEST else stack[-1].slot
+        stack.append(Element(name, slot, skipped or stack[-1].skipped, inside))
+        still_open[name] += 1
     words.append(page[at:])
     end_block()
 
@@ -137,14 +150,6 @@ def page_blocks(page: str) -> tuple[str, list[tuple[int, str]]]:
     return " ".join(tree), [(slot.number, text) for slot, _, text in blocks]
 
 
-def _end_before(stack: list[Element], name: str) -> None:
-    """Close the elements that the start of ``name`` ends."""
-    if stack[-1].name == "p":
-        stack.pop()
-    while stack[-1].name in ENDED_BY_NEXT.get(name, ()):
-        stack.pop()
-
-
 def aligned_slots(tree: str, model: str) -> list[int]:
     """For each slot of ``tree`` its counterpart in ``model`` by simple tree matching, or -1.
 
