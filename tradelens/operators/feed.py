@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tradelens.functions.clock import wall_clock_seconds
-from tradelens.functions.parsing import strict_double, strict_long
+from tradelens.functions.parsing import parse_signal_time, strict_double, strict_long
 from tradelens.operators.lineage import cut_lineage
 
 # Characters stripped around the body of a reply.
@@ -121,6 +121,11 @@ def bar_table(dec: DataFrame) -> DataFrame:
                            "_b.close", "_b.volume")
 
 
+def contradicts() -> Column:
+    """Whether a bar's high lies below its open or close, or its low above one of them."""
+    return (F.col("high") < F.greatest("open", "close")) | (F.col("low") > F.least("open", "close"))
+
+
 def contradictory_bars(bars: DataFrame) -> DataFrame:
     """The bars whose high lies below their open or close, or whose low lies above one of them."""
     return (bars.drop("volume")
@@ -199,3 +204,55 @@ def quote_gaps(quotes: DataFrame, parts: int | None = None) -> DataFrame:
         F.sum("_n").alias("n_quotes"),
         F.min("_first").alias("first_received_at"), F.max("_last").alias("last_received_at"),
         F.greatest(F.max("_inner_gap"), F.max("_edge_gap")).alias("max_gap_seconds"))
+
+
+#: Why a captured bar cannot enter the price history.
+BAR_FAULTS = ("no quote", "unreadable time", "contradictory prices")
+
+
+def captured_bars(dec: DataFrame, source: str) -> DataFrame:
+    """Every bar of the ok replies with its symbol, parsed time and ``fault``, NULL for a usable bar.
+
+    The symbol is that of the reply's quote.  ``dec`` comes from `decoded`; ``source`` names where the replies come from.
+    """
+    bars = dec.where(F.col("status") == "ok").select(
+        "msg_id", "received_at", quote_struct()["symbol"].alias("symbol"),
+        F.posexplode(bar_array()).alias("bar_index", "_b"))
+    rows = bars.select(F.lit(source).alias("source"), "msg_id", "bar_index", "received_at", "symbol",
+                       F.col("_b.time").alias("bar_time_text"), parse_signal_time(F.col("_b.time")).alias("bar_time"),
+                       "_b.open", "_b.high", "_b.low", "_b.close", "_b.volume")
+    return rows.withColumn("fault", F.when(F.col("symbol").isNull(), BAR_FAULTS[0])
+                           .when(F.col("bar_time").isNull(), BAR_FAULTS[1]).when(contradicts(), BAR_FAULTS[2]))
+
+
+def price_history(bars: DataFrame) -> DataFrame:
+    """One bar for each symbol and time from overlapping captures: the one received last.
+
+    Ties go to ``feed_backfill``, then to the larger message id, then to the later bar of a reply.
+    ``bars`` holds usable `captured_bars`; ``n_captures`` counts them.  Captures are combined before the shuffle,
+    so a bar that was captured very often costs no more than any other.
+    """
+    values = ("open", "high", "low", "close", "volume", "received_at")
+    latest = F.max_by(F.struct(*values), F.struct("received_at", "_rank", "msg_id", "bar_index"))
+    ranked = bars.withColumn("_rank", F.col("source") == "feed_backfill")
+    return ranked.groupBy("symbol", "bar_time").agg(latest.alias("_l"), F.count(F.lit(1)).alias("n_captures")).select(
+        "symbol", "bar_time", *[F.col(f"_l.{v}").alias(v) for v in values], "n_captures")
+
+
+#: Minutes in each timeframe that signals refer to.
+TIMEFRAMES = {"M5": 5, "M15": 15, "H1": 60, "H4": 240}
+
+
+def timeframe_bars(history: DataFrame, timeframes: dict[str, int] | None = None) -> DataFrame:
+    """Combine a price history into longer bars, counted from midnight; times without a bar are not filled in."""
+    lengths = F.array(*[F.struct(F.lit(name).alias("timeframe"), F.lit(minutes).alias("minutes"))
+                        for name, minutes in (timeframes or TIMEFRAMES).items()])
+    minute = F.hour("bar_time") * 60 + F.minute("bar_time")
+    start = minute - minute % F.col("_f.minutes")
+    time = F.make_timestamp_ntz(F.year("bar_time"), F.month("bar_time"), F.dayofmonth("bar_time"),
+                                F.floor(start / 60).cast("int"), start % 60, F.lit(0))
+    rows = history.withColumn("_f", F.explode(lengths)).withColumn("start_time", time)
+    return rows.groupBy("symbol", F.col("_f.timeframe").alias("timeframe"), "start_time").agg(
+        F.min_by("open", "bar_time").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "bar_time").alias("close"), F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("n_bars"))

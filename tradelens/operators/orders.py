@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.clock import wall_clock_seconds
 from tradelens.functions.parsing import pipe_fields, plain_decimal_text, strict_long
+from tradelens.operators.ordered import as_of_join
 
 #: How long the trading client waits for a reply.
 REPLY_TIMEOUT_SECONDS = 10.0
@@ -170,3 +171,18 @@ def order_ack_rates(log: DataFrame) -> DataFrame:
     agg = d.groupBy(F.get(F.col("_cmd"), 2).alias("symbol")).agg(*aggs)
     answered = F.col("n_sent") - F.col("n_unconfirmed")
     return agg.withColumn("accept_rate", F.when(answered > 0, F.col("n_accepted") / answered))
+
+
+def quoted_intents(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each trade intent with the latest quote of its symbol at its creation, and the price that it could expect.
+
+    A market order expects the ask when it buys and the bid when it sells; a limit order expects its own price.
+    """
+    intents = trades.select("order_id", "symbol", "trade_type", "price", "created_at")
+    rows = as_of_join(intents, quotes, "symbol", "created_at", "order_id", "received_at", "msg_id", "quote")
+    kind = F.col("trade_type")
+    expected = (F.when(kind == "BUY", F.col("quote.ask")).when(kind == "SELL", F.col("quote.bid"))
+                .when(kind.isin("BUYLIMIT", "SELLLIMIT"), F.col("price")))
+    return rows.select("order_id", F.col("quote.msg_id").alias("quote_msg_id"), "quote.bid", "quote.ask",
+                       (wall_clock_seconds("created_at") - wall_clock_seconds("quote.received_at")).alias("quote_age_seconds"),
+                       expected.alias("expected_price"))

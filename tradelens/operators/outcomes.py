@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from tradelens.functions.clock import wall_clock_seconds
 from tradelens.functions.metrics import drop_absent, key_present, performance_stats
+from tradelens.operators.ordered import in_ranges, last_seen, running_totals
 from tradelens.operators.series import probability_band
 
 OUTCOME_COLUMNS = ("signal_id", "outcome_id", "Outcome", "ResultPips", "closed_at", "reported_at", "n_reports")
@@ -142,3 +143,49 @@ def equity_curve(current: DataFrame) -> DataFrame:
     so_far = Window.orderBy("close_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (days.withColumn("total_pips", F.sum("net_pips").over(so_far))
             .withColumn("drawdown_pips", F.greatest(F.max("total_pips").over(so_far), F.lit(0.0)) - F.col("total_pips")))
+
+
+def report_changes(reports: DataFrame) -> DataFrame:
+    """What each report changed in its pattern's record when it arrived.
+
+    ``reports`` has distinct reports with their ``EventType``.  The first report of a signal adds a trade; a later one takes
+    back what the report before it said and adds its own values.
+    """
+    told = F.struct(F.when(F.col("Outcome") == "Win", 1).otherwise(0).alias("wins"),
+                    F.coalesce("ResultPips", F.lit(0.0)).alias("pips"),
+                    F.when(F.col("ResultPips").isNotNull(), 1).otherwise(0).alias("results"))
+    order = ["reported_at", "outcome_id"]
+    ranged = in_ranges(reports.select("signal_id", "EventType", *order, told.alias("told")), "signal_id", *order)
+    rows = last_seen(ranged, "signal_id", order, "told", "corrected", own_row=False)
+    changes = {c: F.col(f"told.{c}") - F.coalesce(F.col(f"corrected.{c}"), F.lit(0)) for c in ("wins", "pips", "results")}
+    return rows.withColumns({"trades": F.when(F.col("corrected").isNull(), 1).otherwise(0), **changes}).select(
+        "EventType", "reported_at", "trades", "wins", "pips", "results")
+
+
+def record_at_signal(signals: DataFrame, reports: DataFrame) -> DataFrame:
+    """The real track record of each signal's pattern as it was known at the signal's time.
+
+    ``signals`` has one typed row per signal.  Only reports made before the signal count, each signal of the pattern with
+    its latest report by then; corrections that came later are not known yet.  Reports are turned into changes of
+    the pattern's totals, which are then summed up in time order, spread over all tasks.
+
+    Returns ``signal_id``, ``known_trades``, ``known_wins``, ``known_win_rate`` and ``known_avg_pips``.  A signal without a time
+    or pattern knows nothing.
+    """
+    totals = ["trades", "wins", "pips", "results"]
+    own = signals.select("signal_id", "EventType", "DateTime")
+    known = distinct_reports(reports).join(own.where("EventType IS NOT NULL").drop("DateTime"), "signal_id")
+    changes = report_changes(known).groupBy("EventType", F.col("reported_at").alias("at")).agg(
+        *[F.sum(c).alias(c) for c in totals])
+    # A moment comes before the reports made at it, which do not count yet.
+    moments = own.where("EventType IS NOT NULL AND DateTime IS NOT NULL").select(
+        "EventType", F.col("DateTime").alias("at")).distinct()
+    events = changes.withColumn("change", F.lit(1)).unionByName(
+        moments.withColumn("change", F.lit(0)), allowMissingColumns=True).fillna(0, totals)
+    order = ["at", "change"]
+    summed = running_totals(in_ranges(events, "EventType", *order), "EventType", order, totals).where("change = 0")
+    record = own.join(summed.withColumnRenamed("at", "DateTime"), ["EventType", "DateTime"], "left")
+    trades, results = F.coalesce("trades", F.lit(0)).cast("long"), F.col("results")
+    return record.select("signal_id", trades.alias("known_trades"), F.coalesce("wins", F.lit(0)).cast("long").alias("known_wins"),
+                         F.when(trades > 0, F.col("wins") / trades).alias("known_win_rate"),
+                         F.when(results > 0, F.col("pips") / results).alias("known_avg_pips"))

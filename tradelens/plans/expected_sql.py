@@ -9,6 +9,7 @@ module.  The files share a few fragments through ``{{...}}`` markers, which
 * ``{{decoded_replies}}`` and ``{{decoded_exchanges}}``: WITH clauses that
   decode the feed replies and the exchange log, and ``{{backfill_replies}}``
   does the same for the replies that were requested again;
+* ``{{price_history}}``: the WITH clause of the clean price history, as ``history``;
 * ``{{num:EXPR}}``: EXPR read as a plain decimal number, else NULL;
 * ``{{metrics}}``: the seven metrics from columns ``total_trades``,
   ``wins``, ``aw`` and ``al`` (mean win and loss pips) of the aggregate.
@@ -39,6 +40,7 @@ _METRICS = ("total_trades, wins, total_trades - wins AS losses, wins::DOUBLE / t
 def _expand(text: str) -> str:
     text = text.replace("{{labelled_signals}}", (SQL_DIR / "labelled_signals.sql").read_text())
     text = text.replace("{{metrics}}", _METRICS)
+    text = text.replace("{{price_history}}", (SQL_DIR / "price_history.sql").read_text())
     replies = (SQL_DIR / "decoded_replies.sql").read_text()
     text = text.replace("{{decoded_replies}}", replies)
     text = text.replace("{{backfill_replies}}", replies.replace("feed_replies", "feed_backfill"))
@@ -53,5 +55,5 @@ def expected_sql(job: str) -> str:
 
 def jobs_with_sql() -> list[str]:
     """Names of the jobs that have a SQL statement."""
-    fragments = {"labelled_signals", "decoded_replies", "decoded_exchanges"}
+    fragments = {"labelled_signals", "decoded_replies", "decoded_exchanges", "price_history"}
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in fragments)
