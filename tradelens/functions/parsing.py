@@ -7,7 +7,7 @@ it never nulls a row or a whole column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign, digits with an optional fraction, optional exponent.
@@ -77,6 +77,11 @@ def is_null_token(c: Column | str) -> Column:
     return t.isNull() | t.isin(*NULL_TOKENS)
 
 
+def missing_as_null(df: DataFrame) -> DataFrame:
+    """Turn the usual missing-value tokens in text columns into NULL; all other text stays as it is."""
+    return df.withColumns({c: F.when(~is_null_token(c), F.col(c)) for c, kind in df.dtypes if kind == "string"})
+
+
 def pipe_fields(c: Column | str) -> Column:
     """Split text at ``|`` into an array of fields (``split`` takes a regex)."""
     return F.split(_col(c), r"\|")

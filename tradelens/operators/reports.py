@@ -17,19 +17,35 @@ from tradelens.functions.metrics import METRIC_COLUMNS, finish_metrics, metric_p
 REPORT_DIMENSIONS = (("Pattern", "EventType"), ("Session", "Session"),
                      ("DayOfWeek", "DayOfWeek"), ("Hour", "Hour"))
 
+REPORT_SCHEMA = ("dimension string, group_key string, total_trades bigint, wins bigint, losses bigint, "
+                 "win_rate double, avg_win_pips double, avg_loss_pips double, expectancy double")
+
 
 def pattern_stats(labelled: DataFrame) -> DataFrame:
     """Seven metrics per non-NULL pattern label."""
     return performance_stats(labelled, ["EventType"])
 
 
+def with_hour(labelled: DataFrame) -> DataFrame:
+    """Keep a supplied ``Hour``, else derive it from a typed ``DateTime``."""
+    types = dict(labelled.dtypes)
+    if "Hour" in types or not types.get("DateTime", "").startswith("timestamp"):
+        return labelled
+    return labelled.withColumn("Hour", F.hour("DateTime"))
+
+
 def multi_dimension_stats(labelled: DataFrame, dimensions=REPORT_DIMENSIONS,
                           outcome: str = "Outcome", pips: str = "ResultPips") -> DataFrame:
     """Seven metrics for several dimensions at once, as (dimension, group_key) rows.
 
     One aggregation with grouping sets; a row whose key is NULL is left out of
-    that dimension only.  Keys are compared exactly and printed as text.
+    that dimension only, and a dimension whose column is absent has no rows.
+    Keys are compared exactly and printed as text.
     """
+    labelled = with_hour(labelled)
+    dimensions = [(name, c) for name, c in dimensions if c in labelled.columns]
+    if not dimensions:
+        return labelled.sparkSession.createDataFrame([], REPORT_SCHEMA)
     cols = [c for _, c in dimensions]
     agg = (labelled
            .groupingSets([[c] for c in cols], *cols)

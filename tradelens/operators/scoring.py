@@ -78,15 +78,15 @@ def add_probability_steps(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) ->
             .withColumn("SuccessProbability", success_probability(F.col("p_session"), cfg)))
 
 
-def score(cfg: ScoringConfig = DEFAULT_CONFIG) -> Column:
-    """The clamped success probability of a signal with ``RRR``, ``EventType`` and ``Session``.
+def score(cfg: ScoringConfig = DEFAULT_CONFIG, with_session: bool = True) -> Column:
+    """The clamped success probability of a signal with ``RRR``, ``EventType`` and, unless it has none, ``Session``.
 
     Same value as ``SuccessProbability`` of `add_probability_steps`: the
     pattern weight is added before the session weight, then the sum is
     clamped.
     """
-    p = base_probability("RRR", cfg) + pattern_weight("EventType", cfg) + session_weight("Session", cfg)
-    return success_probability(p, cfg)
+    p = base_probability("RRR", cfg) + pattern_weight("EventType", cfg)
+    return success_probability(p + session_weight("Session", cfg) if with_session else p, cfg)
 
 
 def outcome_label(p: Column, u: Column) -> Column:
@@ -143,7 +143,7 @@ def label_by_levels(df: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, key: str
     s = cfg.seed if seed is None else seed
     # One projection for both inputs of the label; Spark evaluates the shared
     # sub-expressions of the clamped score once.
-    scored = df.withColumns({"SuccessProbability": score(cfg), "u": _draw(key, s, draw)})
+    scored = df.withColumns({"SuccessProbability": score(cfg, "Session" in df.columns), "u": _draw(key, s, draw)})
     pips = direction_aware_raw_pips if direction_aware else raw_pips
     labelled = scored.withColumn("Outcome", outcome_label(F.col("SuccessProbability"), F.col("u")))
     result = pips(F.col("Outcome"), cfg)

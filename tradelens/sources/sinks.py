@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -48,7 +49,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a folder written by `write_csv` with the given schema."""
     df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
     fixes = {c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c))

@@ -54,16 +54,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_signal_text_log(spark: SparkSession, path: str) -> DataFrame:
+def read_signal_text_log(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a tab-separated signal log with a header, every column as text.
 
-    Columns the pipeline does not know pass through unchanged.  Doubled quotes
-    inside quoted fields are read as one quote.  ``signal_id`` and
-    ``logged_at`` are typed when the log carries them.
+    ``path`` is one file or a folder of files that each have the header.  Unknown columns
+    pass through unchanged, and so do tabs, line breaks and outer white space inside quotes; doubled quotes there
+    are read as one.  ``signal_id`` and ``logged_at`` are typed when the log carries them.
+
+    A file whose values may contain line breaks has to be read from its start, so parallel reading takes many files.  With
+    ``line_breaks=False`` Spark splits large files as well.
     """
     df = (spark.read
-          .option("sep", "\t").option("header", True).option("escape", '"')
-          .option("multiLine", True).option("inferSchema", False)
+          .option("sep", "\t").option("header", True).option("escape", '"').option("lineSep", "\n")
+          .option("multiLine", line_breaks).option("inferSchema", False)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     casts = {}
