@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tradelens.operators import outcomes, prepare, scoring
+from tradelens.operators.outcome_store import merge_reports, read_outcomes
 from tradelens.plans import messages, report, signals
 from tradelens.sources.sinks import read_csv
 from tradelens.sources.tables import read_table
@@ -80,15 +81,27 @@ def test_imputed_pips_have_the_right_moments(spark, data_root):
     assert abs(stats["Loss"].m + 15) < 0.5 and abs(stats["Loss"].s - 5) < 0.3
 
 
-def test_outcome_merge_is_idempotent(spark, data_root, scratch):
+def test_outcome_table_is_current_after_every_merge(spark, data_root, scratch):
     reports = read_table(spark, f"{data_root}/odd", "signal_outcomes")
     store = f"{scratch}/store"
     later, earlier = reports.randomSplit([0.5, 0.5], seed=1)
-    outcomes.merge_reports(spark, store, later)
-    outcomes.merge_reports(spark, store, earlier)
-    again = outcomes.merge_reports(spark, store, reports)
-    once = outcomes.current_outcomes(reports)
-    assert again.exceptAll(once).count() == 0 and once.exceptAll(again).count() == 0
+    for batch, so_far in ((later, later), (earlier, reports), (reports, reports)):
+        merge_reports(spark, store, batch, buckets=4)
+        stored, once = read_outcomes(spark, store), outcomes.current_outcomes(so_far)
+        assert stored.exceptAll(once).count() == 0 and once.exceptAll(stored).count() == 0
+
+
+def test_merge_rewrites_only_the_buckets_it_touches(spark, data_root, scratch):
+    reports = read_table(spark, f"{data_root}/odd", "signal_outcomes")
+    store = f"{scratch}/store"
+    merge_reports(spark, store, reports, buckets=4)
+    correction = reports.limit(1).withColumns({"outcome_id": F.lit(10**9), "Outcome": F.lit("BreakEven"),
+                                               "reported_at": F.expr("TIMESTAMP_NTZ'2030-01-01 00:00:00'")})
+    merge_reports(spark, store, correction)
+    merges = [os.listdir(f"{store}/current/{merge}") for merge in os.listdir(f"{store}/current")]
+    assert sorted(sum(name.startswith("bucket=") for name in names) for names in merges) == [1, 4]
+    changed = read_outcomes(spark, store).where("Outcome = 'BreakEven' AND outcome_id = 1000000000")
+    assert changed.count() == 1 and changed.first().n_reports > 1
 
 
 def test_plans_stay_on_the_jvm_and_prune_columns(spark, data_root):

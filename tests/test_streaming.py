@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tradelens.operators import outcomes
+from tradelens.operators.outcome_store import read_outcomes
 from tradelens.plans import messages, signals
 from tradelens.sources.tables import read_table
 from tradelens.streaming import jobs
@@ -55,8 +56,7 @@ def test_outcome_merge_and_feed_health(spark, data_root, scratch):
     reports = read_table(spark, tables, "signal_outcomes")
     out = _run_twice(spark, reports, "reported_at", f"{scratch}/c",
                      lambda s, o, c: jobs.start_outcome_merge(spark, s, o, c, NOW, 1))
-    _same(current_from_changelog(spark, out, ["signal_id"]).select(*outcomes.OUTCOME_COLUMNS),
-          outcomes.current_outcomes(reports))
+    _same(read_outcomes(spark, out), outcomes.current_outcomes(reports))
     replies = read_table(spark, tables, "feed_replies")
     out = _run_twice(spark, replies, "msg_id", f"{scratch}/d",
                      lambda s, o, c: jobs.start_feed_health(spark, s, o, c, NOW, 1))

@@ -15,3 +15,11 @@ def wall_clock_seconds(c: Column | str) -> Column:
     t = F.col(c) if isinstance(c, str) else c
     days = F.date_diff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("double")
     return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t).cast("double")
+
+
+def instant(c: Column | str) -> Column:
+    """The wall-clock time as a timestamp of the time line, exact to the microsecond; event-time windows need one.
+
+    It is the same in every session time zone.
+    """
+    return F.timestamp_micros(F.round(wall_clock_seconds(c) * 1_000_000).cast("long"))

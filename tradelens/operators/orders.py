@@ -58,6 +58,12 @@ def outbox(trades: DataFrame, closes: DataFrame) -> DataFrame:
     return t.unionByName(c)
 
 
+def command_kind() -> Column:
+    """The first field of a command if it is TRADE, CLOSE or PING, else ``other``."""
+    head = F.get(pipe_fields(F.col("command")), 0)
+    return F.when(head.isin("TRADE", "CLOSE", "PING"), head).otherwise(F.lit("other"))
+
+
 def decode_exchanges(log: DataFrame) -> DataFrame:
     """Kind, status and ticket of every logged exchange.
 
@@ -71,11 +77,9 @@ def decode_exchanges(log: DataFrame) -> DataFrame:
     """
     cmd = pipe_fields(F.col("command"))
     rep = pipe_fields(F.col("reply"))
-    head = F.get(cmd, 0)
-    kind = F.when(head.isin("TRADE", "CLOSE", "PING"), head).otherwise(F.lit("other"))
     reply_head = F.get(rep, 0)
     reply_ticket = strict_long(F.get(rep, 1), strip=False)
-    out = log.withColumns({"kind": kind, "_cmd": cmd, "_reply_head": reply_head,
+    out = log.withColumns({"kind": command_kind(), "_cmd": cmd, "_reply_head": reply_head,
                            "_reply_ticket": reply_ticket})
     k, rh = F.col("kind"), F.col("_reply_head")
     success = rh == "SUCCESS"
@@ -186,3 +190,11 @@ def quoted_intents(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     return rows.select("order_id", F.col("quote.msg_id").alias("quote_msg_id"), "quote.bid", "quote.ask",
                        (wall_clock_seconds("created_at") - wall_clock_seconds("quote.received_at")).alias("quote_age_seconds"),
                        expected.alias("expected_price"))
+
+
+def unanswered(log: DataFrame, times: DataFrame) -> DataFrame:
+    """The commands that waited for a reply and got none within the time that the client waits."""
+    waited = log.where("wait_response").join(times, "msg_id", "left")
+    seconds = F.round(wall_clock_seconds("replied_at") - wall_clock_seconds("sent_at"), 6)
+    answered = F.coalesce((seconds >= 0) & (seconds <= REPLY_TIMEOUT_SECONDS), F.lit(False))
+    return waited.where(~answered).select("msg_id", "sent_at", command_kind().alias("kind"), "command")

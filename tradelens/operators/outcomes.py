@@ -9,8 +9,7 @@ signal with very many reports costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -28,12 +27,16 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
     return reports.select(*REPORT_COLUMNS).distinct()
 
 
+def latest_report() -> Column:
+    """Aggregate: the values of the report that came last, ties going to the larger id."""
+    return F.max_by(F.struct("outcome_id", "Outcome", "ResultPips", "closed_at", "reported_at"),
+                    F.struct("reported_at", "outcome_id"))
+
+
 def current_outcomes(reports: DataFrame) -> DataFrame:
     """One current outcome per signal and the number of distinct reports behind it."""
     d = distinct_reports(reports)
-    latest = F.max_by(F.struct("outcome_id", "Outcome", "ResultPips", "closed_at", "reported_at"),
-                      F.struct("reported_at", "outcome_id"))
-    agg = d.groupBy("signal_id").agg(latest.alias("_l"), F.count(F.lit(1)).alias("n_reports"))
+    agg = d.groupBy("signal_id").agg(latest_report().alias("_l"), F.count(F.lit(1)).alias("n_reports"))
     return agg.select("signal_id", "_l.outcome_id", "_l.Outcome", "_l.ResultPips", "_l.closed_at",
                       "_l.reported_at", "n_reports")
 
@@ -55,25 +58,6 @@ def report_timing(reports: DataFrame) -> DataFrame:
         ((seconds(F.col("_last")) - seconds(F.col("_f.reported_at"))) / 3600.0).alias("settle_hours"))
 
 
-def merge_reports(spark: SparkSession, store_dir: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of reports into a report store and return the current outcomes.
-
-    The store is an append-only Parquet table of distinct reports.  Reports
-    already in the store (by ``outcome_id``) are skipped, so replaying a batch
-    changes nothing; corrections win by report time whatever the order in
-    which batches arrive.  Nothing in the store is ever deleted.
-    """
-    new = distinct_reports(batch)
-    try:
-        stored = spark.read.parquet(store_dir)
-        new = new.join(stored.select("outcome_id").distinct(), "outcome_id", "left_anti")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # on the first merge the store does not exist yet
-            raise
-    new.select(*REPORT_COLUMNS).write.mode("append").parquet(store_dir)
-    return current_outcomes(spark.read.parquet(store_dir))
-
-
 def signals_with_outcomes(signals: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Signals joined with their current real outcome; unmatched rows on either side are left out.
 

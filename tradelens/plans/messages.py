@@ -171,3 +171,8 @@ def ticket_holding_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_ack_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade acknowledgement counts and acceptance rate per symbol."""
     return orders.order_ack_rates(read_table(spark, tables_dir, "exchange_log"))
+
+
+def unanswered_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each command that waited and had no reply within the client's ten seconds."""
+    return orders.unanswered(read_table(spark, tables_dir, "exchange_log"), read_table(spark, tables_dir, "exchange_times"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.metrics import performance_stats
 from tradelens.operators import analysis, model, outcomes, quantiles
+from tradelens.operators.outcome_store import merge_reports
 from tradelens.plans import signals
 from tradelens.sources.paths import fresh_run_dir
 from tradelens.sources.sinks import write_parquet
@@ -24,10 +25,8 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_real_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every report into a fresh outcome store and return the current outcomes."""
-    store = fresh_run_dir(spark, "outcome_store")
-    merged = outcomes.merge_reports(spark, store, read_table(spark, tables_dir, "signal_outcomes"))
-    return merged.select(*outcomes.OUTCOME_COLUMNS)
+    """Merge every report into a new outcome table and return its rows, one per signal."""
+    return merge_reports(spark, fresh_run_dir(spark, "outcomes"), read_table(spark, tables_dir, "signal_outcomes"))
 
 
 def _joined(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:

@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradelens.functions.clock import instant
 from tradelens.functions.metrics import finish_metrics, metric_partials
 from tradelens.operators import feed, orders, prepare, scoring
+from tradelens.operators.outcome_store import merge_reports
 from tradelens.sources.tables import SCHEMAS
 from tradelens.streaming.sinks import write_epoch
 
@@ -118,30 +120,20 @@ def start_pattern_stats(spark: SparkSession, source_dir: str, table_dir: str, ch
     return _start(w, checkpoint_dir, trigger)
 
 
-def start_outcome_merge(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                        trigger: dict, max_files_per_trigger: int | None = None,
-                        dedupe_horizon: str | None = None) -> StreamingQuery:
-    """Merge arriving outcome reports into the current outcome per signal.
+def start_outcome_merge(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
+                        trigger: dict, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Merge arriving outcome reports into the stored table of current outcomes.
 
-    Copies of a report are dropped by ``outcome_id``; the state of each signal
-    keeps its latest report (``max_by`` on report time, then id) and its
-    report count.  Changed signals are appended to a change log after every
-    batch; `tradelens.streaming.sinks.current_from_changelog` gives the
-    current table.
+    The table recognises reports that it has, so the stream needs no state of its own, copies may arrive at any
+    time, and a batch that is replayed after a stop changes nothing.  Read it with
+    `tradelens.operators.outcome_store.read_outcomes`.
     """
     reports = read_arrivals(spark, source_dir, "signal_outcomes", max_files_per_trigger)
-    d = _dedupe(reports, "outcome_id", "reported_at", dedupe_horizon)
-    latest = F.max_by(F.struct("outcome_id", "Outcome", "ResultPips", "closed_at", "reported_at"),
-                      F.struct("reported_at", "outcome_id"))
-    agg = d.groupBy("signal_id").agg(latest.alias("_l"), F.count(F.lit(1)).alias("n_reports"))
 
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select("signal_id", "_l.outcome_id", "_l.Outcome", "_l.ResultPips", "_l.closed_at",
-                            "_l.reported_at", "n_reports")
-        write_epoch(rows, table_dir, epoch_id)
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        merge_reports(spark, store_dir, batch)
 
-    w = agg.writeStream.outputMode("update").foreachBatch(sink)
-    return _start(w, checkpoint_dir, trigger)
+    return _start(reports.writeStream.foreachBatch(merge), checkpoint_dir, trigger)
 
 
 def start_exchange_acks(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -203,3 +195,27 @@ def start_feed_health(spark: SparkSession, source_dir: str, table_dir: str, chec
 
     w = counts.writeStream.outputMode("update").foreachBatch(sink)
     return _start(w, checkpoint_dir, trigger)
+
+
+def start_unanswered_commands(spark: SparkSession, commands_dir: str, replies_dir: str, table_dir: str,
+                              checkpoint_dir: str, trigger: dict, max_files_per_trigger: int | None = None,
+                              lateness: str = "1 minute") -> StreamingQuery:
+    """Append each command that waited ten seconds without a reply to a table, once.
+
+    ``commands_dir`` receives logged exchanges and ``replies_dir`` the times at which replies arrived; either may run ahead.
+    A command is judged when both have gone past the end of its ten seconds by ``lateness``, which is also how far
+    rows may arrive out of order.  Until then it waits in the state, so the state holds the last moments only.  A reply
+    that comes later than ten seconds does not count.
+    """
+    commands = (read_arrivals(spark, commands_dir, "exchange_log", max_files_per_trigger).where("wait_response")
+                .select("msg_id", "sent_at", orders.command_kind().alias("kind"), "command", instant("sent_at").alias("_sent"))
+                .withWatermark("_sent", lateness))
+    replies = (read_arrivals(spark, replies_dir, "exchange_times", max_files_per_trigger).where("replied_at IS NOT NULL")
+               .select(F.col("msg_id").alias("_answered"), instant("replied_at").alias("_replied"))
+               .withWatermark("_replied", lateness))
+    in_time = F.expr(f"_answered = msg_id AND _replied >= _sent "
+                     f"AND _replied <= _sent + INTERVAL {orders.REPLY_TIMEOUT_SECONDS:.0f} SECONDS")
+    silent = commands.join(replies, in_time, "left_outer").where("_answered IS NULL")
+    w = silent.select("msg_id", "sent_at", "kind", "command").writeStream.format("parquet").outputMode("append") \
+        .option("path", table_dir)
+    return _start(w, checkpoint_dir, trigger)
