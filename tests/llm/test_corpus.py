@@ -251,7 +251,39 @@ def test_copies_of_a_page_make_no_template(spark):
 def test_deeply_nested_elements_close_only_themselves():
     deep = "<div>" * 150 + "<nav>Menu</nav>Deep" + "</div>" * 150
     _, blocks = page_text.page_blocks(f"<div><article><p>First</p>{deep}<p>Last</p></article></div>Outside")
-    assert [text for _, text in blocks] == ["First", "Deep", "Last"]
+    assert [text for _, text, skip in blocks if not skip] == ["First", "Deep", "Last"]
+
+
+#: Made-up pages around an article of two paragraphs, as common site builders write them.
+ARTICLE = "<p>The first paragraph.</p><p>And the second one.</p>"
+PAGES = {
+    "<div style='overflow:hidden' aria-hidden='false'>{}</div>": "",
+    "<div data-id='search' data-role=menu>{}</div>": "",
+    "<body class='post has-sidebar'><article>{}</article><div class='left-sidebar'>Other posts</div></body>": "",
+    "<form id=form1 method=post><div class=menu>Home</div><div id=content>{}</div><input name=q></form>": "",
+    "<form><nav>Home</nav><main>{}</main><div class='comment-list'><p>I like this very much, thank you all.</div></form>": "",
+    "<article><p class='market-share'>Shares rose.</p>{}</article>": "Shares rose.\n",
+    "<div class='widget'><h1>Title</h1>{}</div><div id=comments>" + "A long comment. " * 30 + "</div>": "Title\n",
+    "<div class='page-header'><h1>Title</h1></div>{}<div class='main-nav'>Home</div><div class=ad-slot>Buy!</div>": "Title\n",
+    "<nav>Home</nav>{}<div hidden>Secret</div><div style='display: none'>More</div><footer>Imprint</footer>": "",
+}
+
+
+@pytest.mark.parametrize("page", PAGES)
+def test_common_pages_keep_their_article(page):
+    _, blocks = page_text.page_blocks(page.format(ARTICLE))
+    assert "\n".join(text for _, text, skip in blocks if not skip) == PAGES[page] + "The first paragraph.\nAnd the second one."
+
+
+def test_slots_are_judged_over_the_pages_of_a_host(spark):
+    # Made up: a teaser that only some pages name as such, a constant notice, and articles of different length.
+    page = "<div class=top><form><b>{1}</b></form></div><div class=text><p>{0}</p></div><div>Read our rules</div>"
+    rows = [(i, f"http://h.com/{i}", page.format(f"Story {i} " * (1 if i == 7 else 20), f"Search the archive of {i}")) for i in range(8)]
+    found = {r.page_id: r.text for r in page_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    # On its own the short page would keep its search form, which holds most of its text.
+    assert found == {i: " ".join([f"Story {i}"] * (1 if i == 7 else 20)) for i in range(8)}
+    assert [skip for _, _, skip in page_text.page_blocks(rows[7][2])[1]] == [False, False, False]
 
 
 def test_pipeline_ends_with_tokens_of_clean_documents(spark, scratch):

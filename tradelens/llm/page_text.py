@@ -1,9 +1,10 @@
 """Main text of web pages by wrapper induction.
 
 Every page is cut into blocks of text, each in a slot of the page's tree of elements; siblings of one kind share a
-slot.  The trees of the pages of a host are aligned with the host's most frequent tree by simple tree matching.
-A text that stands in one slot on nearly all distinct pages is the host's template, and all other text is content.
-Menus, adverts and other parts that vary from page to page are known by their elements and class names.
+slot.  The trees of the pages of a host are aligned with the host's most frequent tree by simple tree matching, and each
+slot is judged over all distinct pages of the host.  A text that stands in a slot on nearly all of them is template.
+So is a slot whose text mostly lies in elements made for menus, adverts, comments and the like: these vary from page
+to page, and the names of elements and classes are the evidence for them.  All other slots are content.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.stored import stored
@@ -29,7 +30,8 @@ MARKUP = re.compile(
     r".*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?>[^>\"']+|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z][^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+UNSEEN = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)")
 
 #: Elements that start a block of their own.
 BLOCKS = frozenset(
@@ -39,13 +41,19 @@ BLOCKS = frozenset(
 #: Elements that another one of their group ends, if they are still open in the same parent.
 ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                  "td": {"td", "th"}, "th": {"td", "th"}}
-BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog".split())
-#: Words in class names, ids and roles of parts that are not the article.
-BOILERPLATE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer form gdpr header login masthead menu nav navbar navigation newsletter "
-    "notice notices pagination popup promo related replies reply respond search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split())
+#: Elements that never hold the article.
+BOILERPLATE_TAGS = frozenset("nav header footer aside menu dialog".split())
+#: Class names, ids and roles of parts that are not the article; a name may go on after them, as in ``comment-list``.
+COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
+BOILERPLATE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie "
+    "cookies footer gdpr header login masthead menu nav navbar navigation newsletter notice notices pagination popup "
+    "promo related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Of these also names that end with them, as ``main-nav``, unless they begin with one of the second list.
+PLACE_WORDS = frozenset("banner breadcrumb breadcrumbs comments footer header menu nav navbar navigation sidebar toolbar".split())
+OWN_PARTS = frozenset("article content entry has no page post story with without".split())
+#: Elements whose names tell nothing of the kind: the page, and running text.
+UNNAMED = frozenset("html body p h1 h2 h3 h4 h5 h6 pre blockquote td th li dt dd".split())
 #: In an article these hold its headline.
 HEADLINE = frozenset({"header"})
 #: Elements nested deeper share the slot of the element around them.
@@ -66,25 +74,47 @@ class Slot:
         return self.parts.setdefault(kind, Slot(kind))
 
 
+@dataclass
+class Region:
+    """An element that is probably not the article, unless it holds the article or most of the page's text."""
+
+    comments: bool
+    article: bool = False
+    size: int = 0
+
+
 @dataclass
 class Element:
-    """An open element: what it is, its slot, whether it is boilerplate, and whether it is in an article."""
+    """An open element: what it is, its slot, whether it is boilerplate or in an article, and the regions around it."""
 
     name: str
     slot: Slot
     skipped: bool
     article: bool
+    regions: tuple[Region, ...]
+
+
+def named_boilerplate(name: str, labels: dict[str, str]) -> set[str]:
+    """The words in an element's class names, id and role that speak of boilerplate."""
+    found = set()
+    for label in f"{labels.get('class', '')} {labels.get('id', '')} {labels.get('role', '')}".split():
+        parts = [part for part in re.split(r"[^a-z]+", label) if part]
+        if name in UNNAMED:
+            parts = parts if len(parts) == 1 and name not in ("html", "body") else []
+        found.update(part for part in parts[:1] if part in BOILERPLATE_WORDS)
+        found.update(part for part in parts[-1:] if part in PLACE_WORDS and parts[0] not in OWN_PARTS)
+    return found
 
 
-def page_blocks(page: str) -> tuple[str, list[tuple[int, str]]]:
-    """A page's tree as text, and its blocks of text that may be content: slot number and text.
+def page_blocks(page: str) -> tuple[str, list[tuple[int, str, bool]]]:
+    """A page's tree as text, and its blocks of text: slot number, text, and whether the block seems to be boilerplate.
 
-    If the page has an ``article`` or else a ``main`` element, other blocks are left out.
+    If the page has an ``article`` or else a ``main`` element, all that lies outside seems so.
     """
     root = Slot("")
-    stack = [Element("", root, False, False)]
+    stack = [Element("", root, False, False, ())]
     still_open: Counter[str] = Counter()
-    blocks: list[tuple[Slot, bool, str]] = []
+    blocks: list[tuple[Element, str]] = []
     words: list[str] = []
 
     def close() -> str:
@@ -93,10 +123,12 @@ def page_blocks(page: str) -> tuple[str, list[tuple[int, str]]]:
         return name
 
     def end_block() -> None:
-        if words and not stack[-1].skipped:
-            text = " ".join(html.unescape("".join(words)).split())
-            if text:
-                blocks.append((stack[-1].slot, stack[-1].article, text))
+        text = " ".join(html.unescape("".join(words)).split()) if words else ""
+        if text:
+            blocks.append((stack[-1], text))
+            if not stack[-1].skipped:
+                for region in stack[-1].regions:
+                    region.size += len(text)
         words.clear()
 
     at = 0
@@ -121,19 +153,26 @@ def page_blocks(page: str) -> tuple[str, list[tuple[int, str]]]:
             close()
         if name == "hr":
             continue
-        labels = [(key.lower(), value.strip("\"'").lower()) for key, value in ATTRIBUTE.findall(tag["attributes"])]
-        kind = ".".join([name, *re.findall(r"[a-z_-]+", next((v for k, v in labels if k == "class"), ""))[:3]])
-        skipped = name in BOILERPLATE_TAGS or any(
-            key == "hidden" or not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)) for key, value in labels)
-        inside = stack[-1].article
-        if skipped and inside and name in HEADLINE:
-            skipped = False
-        if name in ("article", "main") and not skipped:
+        labels = {key.lower(): value.strip("\"'").lower() for key, value in reversed(ATTRIBUTE.findall(tag["attributes"]))} \
+            if tag["attributes"] else {}
+        kind = ".".join([name, *re.findall(r"[a-z_-]+", labels.get("class", ""))[:3]])
+        evidence = named_boilerplate(name, labels) if labels else set()
+        outer = stack[-1]
+        inside = outer.article
+        skipped = name in BOILERPLATE_TAGS and not (inside and name in HEADLINE)
+        skipped |= "hidden" in labels or labels.get("aria-hidden") == "true" or bool(UNSEEN.search(labels.get("style", "")))
+        if name in ("article", "main") and not skipped and not evidence:
             while stack[-1].skipped and stack[-1].name in ("nav", "header", "menu"):  # never closed
                 close()
+            outer = stack[-1]
             inside = inside or name == "article"
-        slot = stack[-1].slot.part(kind) if len(stack) <= DEEPEST else stack[-1].slot
-        stack.append(Element(name, slot, skipped or stack[-1].skipped, inside))
+            for region in outer.regions:
+                region.article |= not region.comments
+        regions = outer.regions
+        if name == "form" or evidence:
+            regions = (*regions, Region(not COMMENT_WORDS.isdisjoint(evidence)))
+        slot = outer.slot.part(kind) if len(stack) <= DEEPEST else outer.slot
+        stack.append(Element(name, slot, skipped or outer.skipped, inside, regions))
         still_open[name] += 1
     words.append(page[at:])
     end_block()
@@ -145,9 +184,20 @@ def page_blocks(page: str) -> tuple[str, list[tuple[int, str]]]:
         slot.number = len(tree)
         tree.append(f"{depth}:{slot.kind}")
         waiting += [(part, depth + 1) for part in reversed(slot.parts.values())]
-    if any(article for _, article, _ in blocks):
-        blocks = [block for block in blocks if block[1]]
-    return " ".join(tree), [(slot.number, text) for slot, _, text in blocks]
+
+    half = sum(len(text) for place, text in blocks if not (
+        place.skipped or any(region.comments for region in place.regions))) / 2
+    marked = any(region.article for place, _ in blocks for region in place.regions) or \
+        any(place.article for place, _ in blocks)
+
+    def seems_boilerplate(place: Element) -> bool:
+        return place.skipped or not all(
+            region.article or not (marked or region.comments) and region.size > half for region in place.regions)
+
+    judged = [(place, text, seems_boilerplate(place)) for place, text in blocks]
+    if any(place.article and not skip for place, _, skip in judged):
+        judged = [(place, text, skip or not place.article) for place, text, skip in judged]
+    return " ".join(tree), [(place.slot.number, text, skip) for place, text, skip in judged]
 
 
 def aligned_slots(tree: str, model: str) -> list[int]:
@@ -215,10 +265,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches, "html"):
             trees, blocks = zip(*[page_blocks(page or "") for page in part.column("html").to_pylist()], strict=True)
-            blocks = [[{"slot": slot, "text": text} for slot, text in own] for own in blocks]
+            blocks = [[{"slot": slot, "text": text, "skip": skip} for slot, text, skip in own] for own in blocks]
             yield pa.RecordBatch.from_arrays(
                 [part.column("page_id"), part.column("url"), part.column("host"), pa.array(trees, pa.string()),
-                 pa.array(blocks, pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.string())])))],
+                 pa.array(blocks, pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.string()), ("skip", pa.bool_())])))],
                 ["page_id", "url", "host", "tree", "blocks"])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,28 +282,49 @@ def main_text(pages: DataFrame) -> DataFrame:
     id_type = pages.schema["page_id"].dataType.simpleString()
     parsed = stored(pages.select("page_id", "url", F.coalesce(url_host(F.col("url")), F.lit("")).alias("host"), "html")
                     .mapInArrow(parse, f"page_id {id_type}, url string, host string, tree string, "
-                                       "blocks array<struct<slot int, text string>>"), "parsed_pages")
+                                       "blocks array<struct<slot int, text string, skip boolean>>"), "parsed_pages")
     trees = parsed.groupBy("host", "tree").count()
     models = trees.groupBy("host").agg(F.max_by("tree", F.struct("count", "tree")).alias("model"))
     aligned = stored(trees.join(models, "host").select("host", "tree", "model")
                      .mapInArrow(align, "host string, tree string, slots array<int>"), "aligned_trees")
     placed = parsed.join(aligned, ["host", "tree"])
     marks = F.transform("blocks", lambda block: F.struct(
-        F.get(F.col("slots"), block["slot"]).alias("slot"), F.xxhash64(block["text"]).alias("text")))
+        F.get(F.col("slots"), block["slot"]).alias("slot"), F.xxhash64(block["text"]).alias("text"),
+        F.length(block["text"]).alias("size"), block["skip"].alias("skip")))
     # Copies of a page say nothing about its host's template, so each content counts once.
     contents = stored(placed.select("host", marks.alias("marks")).distinct(), "page_contents")
-    texts = contents.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark.slot", "mark.text").count()
-    sizes = contents.groupBy("host").agg(F.count("*").alias("pages"))
-    template = (texts.where("slot >= 0").groupBy("host", "slot")
-                .agg(F.max(F.struct("count", "text")).alias("most"), F.sum("count").alias("all"))
-                .join(sizes, "host").where((F.col("pages") >= CONSTANT_PAGES)
-                                           & (F.col("most.count") >= CONSTANT_SHARE * F.col("all"))
-                                           & (F.col("most.count") >= CONSTANT_SHARE * F.col("pages")))
-                .groupBy("host").agg(F.collect_set(F.struct("slot", F.col("most.text").alias("text"))).alias("constant")))
-    content = F.filter("blocks", lambda block: ~F.coalesce(F.exists("constant", lambda own: (
-        own["slot"] == F.get(F.col("slots"), block["slot"])) & (own["text"] == F.xxhash64(block["text"]))), F.lit(False)))
-    return placed.join(stored(template, "page_templates"), "host", "left").select(
-        "page_id", "url", F.array_join(F.transform(content, lambda block: block["text"]), "\n").alias("text"))
+    judged = slot_verdicts(contents)
+
+    def is_content(block: Column) -> Column:
+        slot = F.get(F.col("slots"), block["slot"])
+        constant = F.exists("constant", lambda c: (c["slot"] == slot) & (c["text"] == F.xxhash64(block["text"])))
+        return ~F.when(slot >= 0, F.array_contains("dropped", slot) | constant).otherwise(block["skip"])
+
+    content = F.transform(F.filter("blocks", is_content), lambda block: block["text"])
+    return placed.join(stored(judged, "page_templates"), "host", "left").select(
+        "page_id", "url", F.array_join(content, "\n").alias("text"))
+
+
+def slot_verdicts(contents: DataFrame) -> DataFrame:
+    """For each host the slots that are template, ``dropped``, and texts that are so in their slot, ``constant``.
+
+    ``contents`` has the ``marks`` of each distinct page: slot, hash and size of the text, and whether it seems to be
+    boilerplate.  A slot goes if most of its text on all pages seems so.  The slot with the most other text holds the
+    articles, and no text in it counts as constant.
+    """
+    texts = contents.select("host", F.explode("marks").alias("mark")).where("mark.slot >= 0").groupBy(
+        "host", "mark.slot", "mark.text").agg(F.count("*").alias("count"), F.sum("mark.size").alias("size"),
+                                              F.sum(F.when(F.col("mark.skip"), F.col("mark.size")).otherwise(0)).alias("skipped"))
+    slots = texts.groupBy("host", "slot").agg(
+        F.max(F.struct("count", "text")).alias("most"), F.sum("count").alias("all"),
+        (2 * F.sum("skipped") > F.sum("size")).alias("skip"), F.sum(F.col("size") - F.col("skipped")).alias("kept"))
+    hosts = slots.groupBy("host").agg(F.collect_list(F.struct("kept", "slot", "skip", "most", "all")).alias("slots"))
+    pages = F.col("pages")
+    constant = F.filter("slots", lambda s: (s["slot"] != F.array_max("slots")["slot"]) & (pages >= CONSTANT_PAGES) & (
+        s["most"]["count"] >= CONSTANT_SHARE * F.greatest(s["all"], pages)))
+    return hosts.join(contents.groupBy("host").agg(F.count("*").alias("pages")), "host").select(
+        "host", F.transform(F.filter("slots", lambda s: s["skip"]), lambda s: s["slot"]).alias("dropped"),
+        F.transform(constant, lambda s: F.struct(s["slot"].alias("slot"), s["most"]["text"].alias("text"))).alias("constant"))
 
 
 def article_texts(spark: SparkSession, tables: str) -> DataFrame:
