@@ -134,6 +134,31 @@ def test_rules_drop_junk_and_keep_clean_texts(spark):
     assert quality_rules.good_documents(docs.limit(0)).count() == 0
 
 
+def test_accuracies_are_recovered_from_votes():
+    # Votes drawn here: nine in ten texts are good, the others have one of two defects.
+    draw = np.random.default_rng(4)
+    observed = ("a", "a", "a", "b", "b", "b", "")
+    truth = draw.choice(3, 40_000, p=[0.9, 0.06, 0.04])
+    good = [[0.05, 0.9, 0.05], [0.02, 0.78, 0.2], [0.1, 0.9, 0.0], [0.03, 0.9, 0.07], [0.1, 0.8, 0.1], [0.01, 0.9, 0.09],
+            [0.2, 0.7, 0.1]]
+    bad = [[0.9, 0.05, 0.05], [0.7, 0.1, 0.2], [0.8, 0.2, 0.0], [0.95, 0.02, 0.03], [0.6, 0.3, 0.1], [0.8, 0.1, 0.1]]
+    chances = [good, bad[:3] + good[3:], good[:3] + bad[3:] + good[6:]]
+    cast = np.stack([[draw.choice(3, p=chances[c][r]) for c in truth] for r in range(7)], axis=1)
+    sizes, shares = quality_rules.fit_votes(Counter(map(tuple, cast.tolist())), observed)
+    assert np.allclose(sizes, [0.9, 0.06, 0.04], atol=0.01)
+    assert np.allclose(shares, chances, atol=0.06)
+
+
+def test_a_single_bad_vote_is_outvoted(spark):
+    names = " ".join(f"{a}{b}{c}" for a in "ABCD" for b in "aeo" for c in "nrt")  # short names, so many capitals
+    docs = [(i, invented(i, 100)) for i in range(60)] + [(100 + i, invented(i, 90).upper().replace(" ", "!! ")) for i in range(9)]
+    docs = spark.createDataFrame([*docs, (200, names)], "doc_id long, text string")
+    cast = [v.alias(str(i)) for i, v in enumerate(quality_rules.votes(F.col("measures")))]
+    judged = {r.doc_id: r for r in quality_rules.judge_documents(docs).select("doc.doc_id", "kept", F.array(*cast).alias("cast")).collect()}
+    assert judged[200].cast.count(0) == 1 and judged[200].kept
+    assert {i for i, r in judged.items() if r.kept} == {*range(60), 200}
+
+
 def test_classifier_on_held_out_texts():
     def texts(start):
         good = [invented(start + i, 60) for i in range(60)]

@@ -1,9 +1,9 @@
 """Quality rules that vote: weak supervision in place of filters that must all pass.
 
-Each rule looks at one measure of a text and votes good or bad, or abstains.  How far each
-rule can be trusted is estimated from the votes alone.  A text is either good or has the defect that one of the
-rules looks for, and expectation-maximisation fits how common each of these classes is and how the rules vote
-in it.  A text is kept if its votes make it more likely good than not.
+Each rule looks at one measure of a text and votes good or bad, or abstains.  Several rules of different strictness observe
+each defect, so a single bad vote can be outvoted.  How far each rule can be trusted is estimated from the votes
+alone: a text is either good or has one of the defects, and expectation-maximisation fits how common each of these
+classes is and how every rule votes in it.  A text is kept if its votes make it more likely good than not.
 """
 
 from __future__ import annotations
@@ -18,21 +18,24 @@ from tradelens.llm.stored import stored
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
-#: For each rule its measure, and the limits between which it abstains: (measure, good up to, bad from).
-RULES: dict[str, tuple[Callable[[Column], Column], float, float]] = {
-    "symbols": (lambda m: m["n_symbols"] / m["n_words"], 0.02, 0.1),
-    "repetition": (lambda m: m["n_repeat_words"] / m["n_words"], 0.2, 0.2),
-    "repeated lines": (lambda m: m["n_dup_lines"] / m["n_lines"], 0.3, 0.5),
-    "capitals": (lambda m: m["n_capitals"] / m["word_chars"], 0.15, 0.4),
-    "exclamations": (lambda m: m["n_exclamations"] / m["n_words"], 0.03, 0.2),
-    "word length": (lambda m: F.abs(F.log(m["word_chars"] / m["n_words"] / 5.5)), 0.7, 1.2),
+#: For each rule the defect that it observes, its measure, and the limits between which it abstains (good up to, bad from).
+RULES: dict[str, tuple[str, Callable[[Column], Column], float, float]] = {
+    "symbols": ("symbols", lambda m: m["n_symbols"] / m["n_words"], 0.02, 0.1),
+    "many symbols": ("symbols", lambda m: m["n_symbols"] / m["n_words"], 0.1, 0.3),
+    "share of symbols": ("symbols", lambda m: m["n_symbols"] / m["word_chars"], 0.005, 0.02),
+    "repetition": ("repetition", lambda m: m["n_repeat_words"] / m["n_words"], 0.1, 0.2),
+    "much repetition": ("repetition", lambda m: m["n_repeat_words"] / m["n_words"], 0.2, 0.5),
+    "repeated lines": ("repetition", lambda m: m["n_dup_lines"] / m["n_lines"], 0.3, 0.5),
+    "capitals": ("shouting", lambda m: m["n_capitals"] / m["word_chars"], 0.15, 0.3),
+    "many capitals": ("shouting", lambda m: m["n_capitals"] / m["n_words"], 0.8, 2),
+    "exclamations": ("shouting", lambda m: m["n_exclamations"] / m["n_words"], 0.03, 0.1),
+    "many exclamations": ("shouting", lambda m: m["n_exclamations"] / m["word_chars"], 0.02, 0.05),
+    # Odd words support any defect, but are none by themselves.
+    "word length": ("", lambda m: F.abs(F.log(m["word_chars"] / m["n_words"] / 5.5)), 0.5, 0.8),
 }
-
-
-#: The chance that a rule votes good on a text with its own defect.
-NEVER = 1e-6
-#: The largest chance that a rule votes bad on a good text; without it, a common defect could pass for normal.
-SELDOM = 0.01
+OBSERVED = tuple(defect for defect, _, _, _ in RULES.values())
+#: Texts that the first assumptions about a class are worth.
+PRIOR = 5
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -78,40 +81,35 @@ def repeated_words(words: Column, n: int = 5) -> Column:
 def votes(measured: Column) -> list[Column]:
     """Each rule's vote: 1 good, 0 bad, 2 where it abstains; all rules abstain on a text without words."""
     cast = []
-    for measure, good, bad in RULES.values():
+    for _, measure, good, bad in RULES.values():
         value = measure(measured)
         cast.append(F.when(measured["n_words"] == 0, 2).when(value <= good, 1).when(value >= bad, 0).otherwise(2))
     return cast
 
 
-def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 200) -> tuple[list[float], list[list[list[float]]]]:
+def fit_votes(counts: dict[tuple[int, ...], int], observed: tuple[str, ...] = OBSERVED,
+              rounds: int = 200) -> tuple[list[float], list[list[list[float]]]]:
     """Fit the classes to how often each combination of votes occurs.
 
-    Class 0 holds the good texts and class ``r + 1`` those with the defect that rule ``r`` looks for, on which that
-    rule votes bad or abstains but doesn't vote good.  Returns the share of each class, and by class and rule the
-    shares of the votes 0, 1 and 2.
+    Class 0 holds the good texts, and each defect that rules observe has a class, in the order of ``observed``.  All that
+    is assumed of them is that most texts are good and that the rules of a defect mostly vote bad on it; this counts as
+    much as PRIOR texts of each class.  Returns the share of each class, and by class and rule the shares of the votes 0, 1
+    and 2.
     """
-    rules = len(next(iter(counts), ()))
-    classes = range(rules + 1)
-    sizes = [0.8] + [0.2 / max(1, rules)] * rules
-    shares = [[[0.8, NEVER, 0.2] if r + 1 == c else [0.01, 0.9, 0.09] for r in range(rules)] for c in classes]
-    for _ in range(rounds if rules else 0):
-        totals = [1.0] * len(classes)
-        sums = [[[0.1] * 3 for _ in range(rules)] for _ in classes]
+    defects = [defect for defect in dict.fromkeys(observed) if defect]
+    sizes = [0.8] + [0.2 / len(defects)] * len(defects)
+    shares = [[[0.7, 0.1, 0.2] if own == defect else [0.05, 0.75, 0.2] for own in observed] for defect in [None, *defects]]
+    assumed = [[[PRIOR * x for x in own] for own in by_rule] for by_rule in shares]
+    for _ in range(rounds if counts else 0):
+        totals = [PRIOR * len(defects) * size for size in sizes]
+        sums = [[own.copy() for own in by_rule] for by_rule in assumed]
         for combination, count in counts.items():
-            likely = class_chances(combination, sizes, shares)
-            for c in classes:
-                totals[c] += count * likely[c]
+            for c, likely in enumerate(class_chances(combination, sizes, shares)):
+                totals[c] += count * likely
                 for r, v in enumerate(combination):
-                    sums[c][r][v] += count * likely[c]
+                    sums[c][r][v] += count * likely
         sizes = [total / sum(totals) for total in totals]
         shares = [[[x / sum(own) for x in own] for own in by_rule] for by_rule in sums]
-        for r in range(rules):
-            bad, _, none = shares[r + 1][r]
-            shares[r + 1][r] = [bad / (bad + none), NEVER, none / (bad + none)]
-            bad, good, none = shares[0][r]
-            bad = min(bad, SELDOM)
-            shares[0][r] = [bad, (1 - bad) * good / (good + none), (1 - bad) * none / (good + none)]
     return sizes, shares
 
 
