@@ -250,6 +250,23 @@ def test_urls_by_rule_and_list(spark):
         8: ("notexample.net", "", None, "allow"), 9: ("", "", None, "allow"), 10: ("badexample.com", "/de/", None, "allow")}
 
 
+@pytest.mark.parametrize("blocks", [1, 1 << 19])
+def test_url_list_equals_a_plain_lookup(spark, monkeypatch, blocks):
+    monkeypatch.setattr(url_filter, "BLOCKS", blocks)  # with a single block the filter lets nearly all pages through
+    draw = random.Random(9)
+    sites = [f"site{i}.com/{j}" for i in range(60) for j in range(20)]
+    listed = set(draw.sample(sites, 300))
+
+    def written(site):
+        """The URL of a page as someone might write it."""
+        return draw.choice(["http://", "https://", "HTTP://www.", "https://www."]) + site + draw.choice(["", "/", "#top", "?utm_source=x", "/?ref=y#z"])
+
+    pages = spark.createDataFrame([(i, written(site)) for i, site in enumerate(sites)], "page_id long, url string")
+    table = spark.createDataFrame([(written(site),) for site in listed for _ in range(2)], "url string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, {}, table).collect()}
+    assert found == {i: "block" if site in listed else "allow" for i, site in enumerate(sites)}
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><body><nav><a>Menu {0}</a></nav><div class=x>Same on all pages</div><div id=story><h1>T{0} &amp; co</h1>"
             "<p>One <b>word</b>{0}<br>two<p>Next\n line</div><div class='ad box'>Buy {0}</div><script>var p='<p>';</script></body>")

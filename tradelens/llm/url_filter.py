@@ -1,6 +1,6 @@
 """URL filtering by rules for hosts and paths, and by a list of blocked URLs.
 
-The list may be larger than the pages.  A blocked Bloom filter of it, a small table of fixed size in which each URL
+The list may be larger than the pages.  A blocked Bloom filter of it, a small table in which each URL
 sets bits of a single block, lets most pages pass without a shuffle.  Possible hits go to an exact
 join with the list, which removes the false positives.
 """
@@ -13,9 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The filter has this many blocks of four 64-bit words: 2 MB, whatever the length of the list.
-BLOCKS = 1 << 16
-WORDS = 4
+from tradelens.llm.stored import stored
+
+#: A block has four 64-bit words and serves so many URLs.  Of a list with more than BLOCKS * BLOCK_URLS, four million, the
+#: filter stays at 16 MB and lets more pages pass to the exact join.
+WORDS, BLOCK_URLS, BLOCKS = 4, 8, 1 << 19
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -42,8 +44,8 @@ def canonical_url(url: Column) -> Column:
     return F.when(query == "", page).otherwise(F.concat(page, F.lit("?"), query))
 
 
-def _block(key: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit("block"), key), F.lit(BLOCKS)).cast("int")
+def _block(key: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("block"), key), F.lit(blocks)).cast("int")
 
 
 def _bits(key: Column, word: int) -> Column:
@@ -53,9 +55,9 @@ def _bits(key: Column, word: int) -> Column:
         code, 12 * word + 6 * k).bitwiseAND(63).cast("int")) for k in range(2)])
 
 
-def bloom_blocks(keys: DataFrame) -> DataFrame:
-    """The filter of the column ``key``: one row for each block that has a bit set, at most BLOCKS."""
-    return keys.groupBy(_block(F.col("key")).alias("block")).agg(
+def bloom_blocks(keys: DataFrame, blocks: int) -> DataFrame:
+    """The filter of the column ``key``: one row for each of its ``blocks`` that has a bit set."""
+    return keys.groupBy(_block(F.col("key"), blocks).alias("block")).agg(
         *[F.bit_or(_bits(F.col("key"), w)).alias(f"word{w}") for w in range(WORDS)])
 
 
@@ -70,7 +72,8 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], listed: DataFrame) ->
     ``pages``.  A URL that is null or has no ``://`` has an empty host and path, fits no rule and is allowed;
     such entries of the list, and repeated ones, count for nothing.  Other columns are ignored.
     """
-    keys = listed.select(canonical_url(F.col("url")).alias("key")).where("key <> ''").distinct()
+    keys = stored(listed.select(canonical_url(F.col("url")).alias("key")).where("key <> ''").distinct(), "listed_urls")
+    blocks = min(1 + keys.count() // BLOCK_URLS, BLOCKS)
     host, path = F.col("host"), F.col("path")
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for prefix in sorted(rules, key=len):
@@ -81,8 +84,8 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], listed: DataFrame) ->
                            canonical_url(F.col("url")).alias("key"))
               .select("page_id", "host", "path", rule.alias("rule"), verdict.alias("ruled"), "key"))
     columns = ["page_id", "host", "path", "rule"]
-    # The filter has a fixed number of rows, so it may go to every executor.
-    looked_up = judged.join(F.broadcast(bloom_blocks(keys)), _block(F.col("key")) == F.col("block"), "left")
+    # The filter has BLOCKS rows at most, so it may go to every executor.
+    looked_up = judged.join(F.broadcast(bloom_blocks(keys, blocks)), _block(F.col("key"), blocks) == F.col("block"), "left")
     possible = F.col("ruled").isNull() & F.coalesce(reduce(Column.__and__, [
         F.col(f"word{w}").bitwiseAND(_bits(F.col("key"), w)) == _bits(F.col("key"), w) for w in range(WORDS)]), F.lit(False))
     passed = looked_up.where(~possible).select(*columns, F.coalesce("ruled", F.lit("allow")).alias("verdict"))
