@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.clock import wall_clock_seconds
 from tradelens.functions.parsing import parse_signal_time, plain_decimal_text, strict_long
-from tradelens.operators import feed, outcomes, reports, series
+from tradelens.operators import feed, reports, series
+from tradelens.operators.outcome_store import merge_reports
 
 
 @pytest.fixture()
@@ -59,8 +61,12 @@ def test_a_damaged_outcome_store_is_not_written_to(spark, scratch):
     batch = spark.createDataFrame([], "outcome_id long, signal_id long, Outcome string, ResultPips double, "
                                       "closed_at timestamp_ntz, reported_at timestamp_ntz")
     with pytest.raises(AnalysisException):
-        outcomes.merge_reports(spark, f"{scratch}/store", batch)
+        merge_reports(spark, f"{scratch}/store", batch)
     assert spark.read.parquet(f"{scratch}/store").count() == 3
+    spark.range(3).write.parquet(f"{scratch}/other/commits")
+    with pytest.raises(AnalysisException):
+        merge_reports(spark, f"{scratch}/other", batch)
+    assert os.listdir(f"{scratch}/other") == ["commits"]
 
 
 def test_loss_streaks_by_hand(spark):

@@ -29,12 +29,20 @@ OUTCOME_SCHEMA = ("signal_id bigint, outcome_id bigint, Outcome string, ResultPi
 
 
 def _commits(spark: SparkSession, store_dir: str) -> list:
-    """The newest merge of each bucket: one row per bucket, none for a table that does not exist yet."""
+    """The newest merge of each bucket: one row per bucket, none for a table that does not exist yet.
+
+    Fails if the folder holds another table, whose files lie in the folder itself.
+    """
     try:
         commits = spark.read.parquet(f"{store_dir}/commits")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        try:
+            spark.read.parquet(f"{store_dir}/*.parquet").select("number", "merge", "bucket", "buckets")
+        except AnalysisException as other:
+            if other.getCondition() != "PATH_NOT_FOUND":
+                raise
         return []
     return commits.groupBy("bucket", "buckets").agg(F.max(F.struct("number", "merge")).alias("last")).select(
         "bucket", "buckets", "last.*").collect()
