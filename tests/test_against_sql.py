@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
-from tradelens.plans import history, messages, outcomes, report, signals
+from tradelens.plans import history, messages, outcomes, report, signals, trading
 from tradelens.plans.expected_sql import jobs_with_sql, expected_sql
 
-MODULES = (signals, messages, outcomes, report, history)
+MODULES = (signals, messages, outcomes, report, history, trading)
 
 
 def job(name):

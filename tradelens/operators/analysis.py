@@ -91,7 +91,7 @@ def bootstrap_expectancy(joined: DataFrame, replicates: int = 200, blocks: int =
     rep = rep.withColumn("_wt", _poisson1(u).cast("double"))
     sums = rep.groupBy("EventType", "r").agg(*[
         F.sum(F.col(c) * F.col("_wt")).alias(c) for c in ("n", "w", "sw", "cw", "sl", "cl")])
-    expectancy = _expectancy_from_sums()
+    expectancy = expectancy_from_sums()
     totals = stats.groupBy("EventType").agg(
         *[F.sum(c).cast("double").alias(c) for c in ("n", "w", "sw", "cw", "sl", "cl")])
     tail = (1.0 - level) / 2.0
@@ -100,7 +100,7 @@ def bootstrap_expectancy(joined: DataFrame, replicates: int = 200, blocks: int =
           .agg(F.percentile("_e", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("_ci"),
                F.count(F.lit(1)).alias("n_replicates")))
     base = totals.select("EventType", F.col("n").cast("bigint").alias("n"),
-                         _expectancy_from_sums().alias("expectancy"))
+                         expectancy_from_sums().alias("expectancy"))
     out = base.join(ci, "EventType", "left").select(
         "EventType", "n", "expectancy", F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high"),
         F.coalesce("n_replicates", F.lit(0)).alias("n_replicates"))
@@ -109,7 +109,7 @@ def bootstrap_expectancy(joined: DataFrame, replicates: int = 200, blocks: int =
     return out.withColumn("edge", edge)
 
 
-def _expectancy_from_sums() -> Column:
+def expectancy_from_sums() -> Column:
     """Expectancy from (weighted) sums, with the conventions of the seven metrics."""
     n, w = F.col("n"), F.col("w")
     losses = n - w

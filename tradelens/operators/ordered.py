@@ -7,6 +7,8 @@ one row for each range and key carries the result of earlier ranges into later o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -49,18 +51,36 @@ def last_seen(ranged: DataFrame, key: str, order: list[str], value: str, name: s
     return _carry(local, before, key).withColumn(name, F.coalesce("_local", "_before")).drop("_local", "_before")
 
 
-def running_totals(ranged: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
-    """Replace each of ``columns`` by its total over the rows of the same key up to and including each row."""
+def _running(ranged: DataFrame, key: str, order: list[str], columns: list[str], fold: Callable[[str], Column],
+             join: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace each of ``columns`` by its ``fold`` over the rows of the same key up to and including each row.
+
+    ``join`` puts the value of a row's own range and that of the earlier ranges, NULL if there are none, together.
+    """
     inside = Window.partitionBy("_range", key).orderBy(*order).rowsBetween(FROM_START, Window.currentRow)
-    local = ranged.withColumns({c: F.sum(c).over(inside) for c in columns})
-    totals = ranged.groupBy("_range", key).agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+    local = ranged.withColumns({c: fold(c).over(inside) for c in columns})
+    whole = ranged.groupBy("_range", key).agg(*[fold(c).alias(f"_{c}") for c in columns])
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(FROM_START, -1)
-    before = totals.select("_range", key, *[F.sum(f"_{c}").over(earlier).alias(f"_{c}") for c in columns])
-    summed = _carry(local, before, key)
-    return summed.withColumns({c: F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0)) for c in columns}).drop(
+    before = whole.select("_range", key, *[fold(f"_{c}").over(earlier).alias(f"_{c}") for c in columns])
+    return _carry(local, before, key).withColumns({c: join(F.col(c), F.col(f"_{c}")) for c in columns}).drop(
         *[f"_{c}" for c in columns])
 
 
+def running_totals(ranged: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
+    """Replace each of ``columns`` by its total over the rows of the same key up to and including each row."""
+    return _running(ranged, key, order, columns, F.sum, lambda own, before: own + F.coalesce(before, F.lit(0)))
+
+
+def running_highs(ranged: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
+    """Replace each of ``columns`` by its highest value so far, like `running_totals`."""
+    return _running(ranged, key, order, columns, F.max, F.greatest)
+
+
+def running_lows(ranged: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
+    """Replace each of ``columns`` by its lowest value so far, like `running_totals`."""
+    return _running(ranged, key, order, columns, F.min, F.least)
+
+
 def as_of_join(rows: DataFrame, facts: DataFrame, key: str, row_time: str, row_id: str, fact_time: str, fact_id: str,
                name: str = "latest") -> DataFrame:
     """Add ``name`` to each row: the latest fact of the same key at or before the row's time, as a struct.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.clock import wall_clock_seconds
-from tradelens.functions.parsing import pipe_fields, plain_decimal_text, strict_long
+from tradelens.functions.parsing import pipe_fields, plain_decimal_text, strict_double, strict_long
 from tradelens.operators.ordered import as_of_join
 
 #: How long the trading client waits for a reply.
@@ -134,8 +134,8 @@ def heartbeat_status(log: DataFrame) -> DataFrame:
     return d.select("msg_id", "sent_at", status.alias("status"))
 
 
-def ticket_lifecycle(log: DataFrame) -> DataFrame:
-    """From each accepted trade's ticket to its close attempts and confirmed close.
+def tickets(log: DataFrame) -> DataFrame:
+    """From each accepted trade's ticket to its close attempts and confirmed close, with the lots of the trade.
 
     One aggregation by ticket over the accepted trades and all close commands
     together: the opening exchange is the earliest accepted trade (ties to the
@@ -149,9 +149,10 @@ def ticket_lifecycle(log: DataFrame) -> DataFrame:
     rows = d.where((accepted_trade | is_close) & F.col("ticket").isNotNull()).select(
         "ticket", "msg_id", "sent_at", "status",
         accepted_trade.alias("_open"), is_close.alias("_close"),
-        F.get(F.col("_cmd"), 1).alias("_type"), F.get(F.col("_cmd"), 2).alias("_symbol"))
+        F.get(F.col("_cmd"), 1).alias("_type"), F.get(F.col("_cmd"), 2).alias("_symbol"),
+        strict_double(F.get(F.col("_cmd"), 3)).alias("_lots"))
     opening = F.struct(F.col("msg_id").alias("msg_id"), F.col("sent_at").alias("sent_at"),
-                       F.col("_type").alias("trade_type"), F.col("_symbol").alias("symbol"))
+                       F.col("_type").alias("trade_type"), F.col("_symbol").alias("symbol"), F.col("_lots").alias("lots"))
     agg = rows.groupBy("ticket").agg(
         F.min_by(F.when(F.col("_open"), opening),
                  F.when(F.col("_open"), F.struct("sent_at", "msg_id"))).alias("_o"),
@@ -161,7 +162,12 @@ def ticket_lifecycle(log: DataFrame) -> DataFrame:
             .select("ticket", F.col("_o.msg_id").alias("opened_msg_id"),
                     F.col("_o.sent_at").alias("opened_at"), F.col("_o.trade_type").alias("trade_type"),
                     F.col("_o.symbol").alias("symbol"), "close_attempts", "closed_at",
-                    F.col("closed_at").isNotNull().alias("is_closed")))
+                    F.col("closed_at").isNotNull().alias("is_closed"), F.col("_o.lots").alias("lots")))
+
+
+def ticket_lifecycle(log: DataFrame) -> DataFrame:
+    """Each opened ticket with its close attempts and confirmed close."""
+    return tickets(log).drop("lots")
 
 
 ACK_STATUSES = ("accepted", "rejected", "timeout", "malformed", "unconfirmed")
