@@ -75,6 +75,13 @@ def test_one_document_of_each_class_stays(odd_docs):
     assert ids == {None, *range(12), 40, 41, 42, 43, 45, 46}
 
 
+def test_a_text_that_shares_the_id_of_a_copy_stays(spark):
+    # Made up: id 2 stands for a copy of the first text and for a text of its own.
+    own = invented(2, 70)
+    docs = spark.createDataFrame([(1, invented(1, 70)), (2, invented(1, 70)), (2, own)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in ngram_join.one_per_class(docs).collect()) == [(1, invented(1, 70)), (2, own)]
+
+
 def test_components_join_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(101, 100), (7, 7), (None, 3)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(links).collect()}

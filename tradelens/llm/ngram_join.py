@@ -206,8 +206,10 @@ def document_classes(spark: SparkSession, tables: str) -> DataFrame:
 def one_per_class(docs: DataFrame, **options) -> DataFrame:
     """Keep one document of each class of near-duplicates, the one with the smallest ``doc_id``.
 
-    Documents without a word or without a ``doc_id`` stay, and rows that repeat a ``doc_id`` stay or go together.
+    Documents without a word or without a ``doc_id`` stay.  Rows that repeat both a ``doc_id`` and its text stay or go together; rows
+    that share only the ``doc_id`` are judged each by its own text.
     """
-    classes = similar_documents(docs, **options)
-    spare = classes.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti")
+    classes = classed_texts(docs, **options)
+    first = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("kept_key"))
+    spare = classes.where(F.col("kept_key").isNotNull() & ~first).select("doc_id", "text_key").distinct()
+    return docs.join(spare, (docs["doc_id"] == spare["doc_id"]) & (F.unhex(F.md5(docs["text"])) == spare["text_key"]), "left_anti")
