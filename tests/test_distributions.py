@@ -88,10 +88,10 @@ def test_density_integrates_to_one(values):
         xs = np.array([p[1] for p in pts])
         ys = np.array([p[2] for p in pts])
         assert abs(np.trapezoid(ys, xs) - 1.0) < 0.02, g
-        # Spot-check one point against the formula.
+        # Every point against the direct sum over all values.
         vs = np.array(expected[g][6])
         n, s = len(vs), vs.std(ddof=1)
         h = s * n ** -0.2
-        x = xs[37]
-        ref = np.exp(-0.5 * ((x - vs) / h) ** 2).sum() / (n * h * math.sqrt(2 * math.pi))
-        assert math.isclose(ys[37], ref, rel_tol=1e-9)
+        direct = np.exp(-0.5 * ((xs[:, None] - vs) / h) ** 2).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
+        assert math.isclose(ys[37], direct[37], rel_tol=1e-9)
+        assert np.abs(ys - direct).max() <= 1e-11 * direct.max()

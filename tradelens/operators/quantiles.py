@@ -14,13 +14,17 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tradelens.functions.metrics import drop_absent, key_present
 from tradelens.operators.lineage import cut_lineage
 
+#: Bins of the density, in bandwidths, and the moments kept of each; the terms left out are below 1e-13 of a kernel's height.
+BIN_WIDTH = 0.5
+MOMENTS = 14
+
 
 def ranked_distinct_values(df: DataFrame, group: str, value: str) -> DataFrame:
     """Distinct (group, value) pairs with global ranks.
@@ -122,9 +126,10 @@ def gaussian_density(df: DataFrame, group: str, value: str, points: int = 100) -
 
     The input is read once: it is reduced to distinct values with counts and
     checkpointed.  The group parameters come from that table (a two-pass
-    variance, accurate for large values), and the grid multiplies the distinct
-    values rather than the rows; each (group, point) sum is partially
-    aggregated.
+    variance, accurate for large values).  Values are then summed up in bins of
+    half a bandwidth, as moments around the middle of the bin, from which the bin's
+    share of the density follows at any point (a fast Gauss transform).  So the grid
+    multiplies bins, whose number hardly grows with the data, and not values.
     """
     counts = drop_absent(df.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
                          .groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"), key_present(["_g", "_v"])))
@@ -142,11 +147,34 @@ def gaussian_density(df: DataFrame, group: str, value: str, points: int = 100) -
               .withColumn("_b", F.col("_max") + 2 * F.col("_h"))
               .select(F.col("_mg").alias("_pg"), "_n", "_h", "_a", "_b"))
     joined = counts.join(params, F.col("_g") == F.col("_pg"))
-    grid = joined.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    at = (F.col("_v") - F.col("_a")) / F.col("_h") / BIN_WIDTH
+    offset = (at - F.floor(at) - 0.5) * BIN_WIDTH
+    bins = joined.groupBy("_g", "_n", "_h", "_a", "_b", F.floor(at).alias("_bin")).agg(
+        F.array(*[F.sum(F.col("_c") * F.pow(offset, F.lit(k)) / math.factorial(k)) for k in range(MOMENTS)]).alias("_moments"))
+    grid = bins.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("_a") + F.col("point") * (F.col("_b") - F.col("_a")) / F.lit(points - 1)
-    z = (x - F.col("_v")) / F.col("_h")
-    kern = F.col("_c") * F.exp(-0.5 * z * z) / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
-    return (grid.withColumn("x", x).withColumn("_k", kern)
+    z = (F.col("x") - F.col("_a")) / F.col("_h") - (F.col("_bin") + 0.5) * BIN_WIDTH
+    return (grid.withColumn("x", x).withColumn("_z", z)
             .groupBy(F.col("_g").alias(group), "point")
-            .agg(F.first("x").alias("x"), F.sum("_k").alias("density"))
+            .agg(F.first("x").alias("x"),
+                 (F.sum(_bin_density()) / F.first(F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))).alias("density"))
             .select(group, F.col("point").cast("int").alias("point"), "x", "density"))
+
+
+def _bin_density() -> Column:
+    """Sum of the Gaussian kernels of a bin's values at distance ``_z`` from its middle, from their ``_moments``.
+
+    The kernel of a value near the middle is a series in its offset; the factors are Hermite polynomials of ``_z``, each of
+    which follows from the two before it.
+    """
+    z = F.col("_z")
+
+    def add(so_far: Column, moment: Column) -> Column:
+        own, before, k = so_far["own"], so_far["before"], so_far["k"]
+        return F.struct((so_far["total"] + moment * own).alias("total"), (z * own - k * before).alias("own"),
+                        own.alias("before"), (k + 1.0).alias("k"))
+
+    start = F.struct(*[F.lit(v).alias(c) for c, v in (("total", 0.0), ("own", 1.0), ("before", 0.0), ("k", 0.0))])
+    series = F.aggregate("_moments", start, add, lambda end: end["total"])
+    # Farther away the kernel is 0 in double precision.
+    return F.when(F.abs(z) < 40, F.exp(-0.5 * z * z) * series).otherwise(0.0)

@@ -13,12 +13,18 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, else its warehouse folder."""
+    """The session's shared checkpoint folder, else its warehouse folder.
+
+    On a cluster a warehouse in the local file system is refused, as each machine may have its own.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and root.startswith(("/", "file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share; "
+                             f"the warehouse folder {root} may be local to each machine")
     return root.rstrip("/")
 
 
