@@ -57,10 +57,30 @@ def test_win_probability_model_beats_the_base_rate(spark, tables, labels):
 def test_fitted_weights_do_not_lose_to_the_defaults(spark, tables):
     sig = signals.per_signal(signals.enriched_rows(spark, tables), "EventType", "Session", "RRR")
     joined = outcomes.signals_with_outcomes(sig, outcome_jobs.current(spark, tables))
-    cfg = model.fit_score_weights(model.score_training_rows(joined))
+    defaults = spark.createDataFrame(
+        [(kind, label, weight) for kind, by_label in (("pattern", DEFAULT_CONFIG.pattern_weights),
+                                                      ("session", DEFAULT_CONFIG.session_weights))
+         for label, weight in by_label.items()], "kind string, label string, weight double")
+    fitted = outcome_jobs.fit_score_weights(spark, tables)
+    slope = fitted.where("kind = 'slope' AND label = 'rrr'").first().weight
     held = (joined.where(F.col("RRR").isNotNull() & F.col("RealOutcome").isin("Win", "Loss") & model.held_out())
             .groupBy("EventType", "Session", "RRR")
             .agg(F.count(F.lit(1)).cast("double").alias("n"),
                  F.count_if(F.col("RealOutcome") == "Win").cast("double").alias("wins")))
     assert held.agg(F.sum("n")).first()[0] >= 5000
-    assert model.log_loss(held, cfg) <= model.log_loss(held, DEFAULT_CONFIG)
+    assert model.log_loss(held, fitted, slope) <= model.log_loss(held, defaults, DEFAULT_CONFIG.rrr_slope)
+    known = {(r.kind, r.label) for r in fitted.collect()}
+    assert len(known) == fitted.count()
+    assert {("session", r.Session) for r in sig.where("Session IS NOT NULL").select("Session").distinct().collect()} <= known
+
+
+def test_fit_starts_from_the_weight_table_and_decides_ties(spark):
+    # Made up: pattern A wins more than it loses, B has no trades, and C has neither wins nor losses, so no weight or slope is better than another.
+    rows = spark.createDataFrame([("A", "Asian", 2.0, 100.0, 65.0), ("C", None, 2.0, 0.0, 0.0)],
+                                 "EventType string, Session string, RRR double, n double, wins double")
+    start = spark.createDataFrame([("pattern", "A", 0.0), ("pattern", "B", 0.07)], "kind string, label string, weight double")
+    weights, slope = model.fit_score_weights(rows, start)
+    found = {(r.kind, r.label): r.weight for r in weights.collect()}
+    assert found["pattern", "A"] == pytest.approx(0.15, abs=0.003) and found["pattern", "B"] == 0.07
+    assert found["pattern", "C"] == pytest.approx(0.0, abs=0.0026) and slope == DEFAULT_CONFIG.rrr_slope
+    assert model.fit_score_weights(rows.limit(0), start)[0].count() == 2

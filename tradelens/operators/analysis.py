@@ -46,16 +46,17 @@ def seed_sweep(scored: DataFrame, seeds: int = 20, cfg: ScoringConfig = DEFAULT_
         F.max("expectancy").alias("expectancy_max"))
 
 
-def _poisson1(u: Column, max_k: int = 12) -> Column:
+def _poisson1(u: Column) -> Column:
     """Poisson(1) count from a uniform draw by the inverse distribution function."""
-    cdf, term = 0.0, math.exp(-1.0)
-    expr = None
-    for k in range(max_k):
-        cdf += term
-        term /= (k + 1)
-        cond = u < F.lit(cdf)
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-    return expr.otherwise(F.lit(max_k))
+    below, share, count = 0.0, math.exp(-1.0), 0
+    expr = F.when(F.lit(False), 0)
+    # Up to the count whose share no longer changes the sum: no draw can tell higher ones apart.
+    while below + share > below:
+        below += share
+        expr = expr.when(u < below, count)
+        count += 1
+        share /= count
+    return expr.otherwise(count)
 
 
 def bootstrap_expectancy(joined: DataFrame, replicates: int = 200, blocks: int = 500,

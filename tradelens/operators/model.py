@@ -11,8 +11,6 @@ holds out a fifth of the signals for evaluation; training never sees them.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 from tradelens.config import DEFAULT_CONFIG, ScoringConfig
 from tradelens.functions.draws import keyed_uniform
 from tradelens.operators import scoring
+from tradelens.operators.lineage import cut_lineage
 
 HOLD_OUT_SHARE = 0.2
 CATEGORICAL = ("EventType", "Session", "Symbol", "Timeframe", "DayOfWeek", "Hour", "Direction", "RRRBand")
@@ -100,21 +99,36 @@ def win_probability_model(enriched: DataFrame, outcomes_joined: DataFrame, reg:
 
 # --- re-tuning the hand-made score -------------------------------------------
 
-def _score(cfg: ScoringConfig) -> Column:
-    p = scoring.base_probability("RRR", cfg) + scoring.pattern_weight("EventType", cfg) \
-        + scoring.session_weight("Session", cfg)
-    return scoring.success_probability(p, cfg)
+#: Kinds of weight that have one value for each label, and the signal column that holds the label.
+LABELLED = {"pattern": "EventType", "session": "Session"}
+
+
+def weight_rows(pattern_weights: DataFrame, session_weights: DataFrame) -> DataFrame:
+    """The two weight tables as one table of ``kind``, ``label`` and ``weight``."""
+    return (pattern_weights.select(F.lit("pattern").alias("kind"), F.col("pattern").alias("label"), F.col("adjustment").alias("weight"))
+            .unionByName(session_weights.select(F.lit("session").alias("kind"), F.col("session").alias("label"),
+                                                F.col("adjustment").alias("weight"))))
 
 
-def _loss_terms(p: Column) -> tuple[Column, Column]:
-    """Weighted log loss of n rows with ``wins`` wins at probability p."""
-    return (F.col("wins") * F.log(p) + (F.col("n") - F.col("wins")) * F.log(F.lit(1.0) - p)), F.col("n")
+def _weighted(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add ``pattern_weight`` and ``session_weight`` to each row; 0 for a label without one."""
+    for kind, column in LABELLED.items():
+        own = weights.where(F.col("kind") == kind).select(F.col("label").alias("_label"), F.col("weight").alias("_weight"))
+        rows = rows.join(own, F.col(column) == F.col("_label"), "left").withColumn(
+            f"{kind}_weight", F.coalesce("_weight", F.lit(0.0))).drop("_label", "_weight")
+    return rows
 
 
-def log_loss(rows: DataFrame, cfg: ScoringConfig) -> float:
+def _log_likelihood(pattern: Column, session: Column, slope: Column, cfg: ScoringConfig) -> Column:
+    """Aggregate: log likelihood of the rows' wins and losses under the score with these weights."""
+    p = scoring.success_probability(scoring.base_probability("RRR", cfg, slope=slope) + pattern + session, cfg)
+    return F.sum(F.col("wins") * F.log(p) + (F.col("n") - F.col("wins")) * F.log(F.lit(1.0) - p))
+
+
+def log_loss(rows: DataFrame, weights: DataFrame, slope: float, cfg: ScoringConfig = DEFAULT_CONFIG) -> float:
     """Mean log loss of the score on aggregated rows (EventType, Session, RRR, n, wins)."""
-    num, den = _loss_terms(_score(cfg))
-    r = rows.agg(F.sum(num).alias("a"), F.sum(den).alias("b")).first()
+    likelihood = _log_likelihood(F.col("pattern_weight"), F.col("session_weight"), F.lit(slope), cfg)
+    r = _weighted(rows, weights).agg(likelihood.alias("a"), F.sum("n").alias("b")).first()
     return -r["a"] / r["b"] if r["b"] else float("nan")
 
 
@@ -138,95 +152,88 @@ def _grid(lo: float, hi: float, step: float) -> list[float]:
     return [round(lo + i * step, 10) for i in range(n + 1)]
 
 
-def _best_per_label(rows: DataFrame, cfg: ScoringConfig, label_col: str, candidates: list[float],
-                    kind: str) -> dict:
-    """For each label, the candidate weight with the lowest training loss.
+def _best(candidate: str = "candidate") -> Column:
+    """Aggregate: the likeliest candidate; among equals the one nearest to 0, and of two such the positive one."""
+    c = F.col(candidate)
+    return F.max_by(c, F.struct(F.round("likelihood", 6), -F.abs(c), c))
+
 
-    The candidates are evaluated for every row in one job; labels are
-    independent given the other weights, so all labels are tuned at once.
+def _best_weights(rows: DataFrame, kind: str, candidates: list[float], slope: float, cfg: ScoringConfig) -> DataFrame:
+    """For each label of ``kind``, the candidate weight with the lowest training loss, as rows of a weight table.
+
+    Labels are independent of each other as long as the other weights stay, so all are tuned at once.
     """
-    cand = F.explode(F.array(*[F.lit(c) for c in candidates])).alias("_cand")
-    x = rows.where(F.col(label_col).isNotNull()).select("*", cand)
-    pattern = F.col("_cand") if kind == "pattern" else scoring.pattern_weight("EventType", cfg)
-    session = F.col("_cand") if kind == "session" else scoring.session_weight("Session", cfg)
-    p = scoring.success_probability(scoring.base_probability("RRR", cfg) + pattern + session, cfg)
-    num, _ = _loss_terms(p)
-    per = x.groupBy(label_col, "_cand").agg(F.sum(num).alias("_ll"))
-    best = per.groupBy(label_col).agg(F.max_by("_cand", "_ll").alias("_best"))
-    return {r[label_col]: float(r["_best"]) for r in best.collect()}
-
-
-def _best_slope(rows: DataFrame, cfg: ScoringConfig, candidates: list[float]) -> float:
-    cand = F.explode(F.array(*[F.lit(c) for c in candidates])).alias("_cand")
-    x = rows.select("*", cand)
-    p = scoring.success_probability(
-        scoring.base_probability("RRR", cfg, slope=F.col("_cand"))
-        + scoring.pattern_weight("EventType", cfg) + scoring.session_weight("Session", cfg), cfg)
-    num, _ = _loss_terms(p)
-    best = x.groupBy("_cand").agg(F.sum(num).alias("_ll")).orderBy(F.col("_ll").desc()).first()
-    return float(best["_cand"])
-
-
-def weight_search_range(cfg: ScoringConfig) -> float:
-    """Largest weight magnitude that can still change a clamped score.
+    label = LABELLED[kind]
+    tried = rows.where(F.col(label).isNotNull()).withColumn("candidate", F.explode(F.lit(candidates)))
+    pattern, session = (F.col("candidate" if kind == own else f"{own}_weight") for own in LABELLED)
+    likelihood = tried.groupBy(label, "candidate").agg(
+        _log_likelihood(pattern, session, F.lit(slope), cfg).alias("likelihood"))
+    return likelihood.groupBy(F.lit(kind).alias("kind"), F.col(label).alias("label")).agg(_best().alias("weight"))
+
+
+def _best_slope(rows: DataFrame, candidates: list[float], cfg: ScoringConfig) -> float:
+    tried = rows.withColumn("candidate", F.explode(F.lit(candidates)))
+    likelihood = _log_likelihood(F.col("pattern_weight"), F.col("session_weight"), F.col("candidate"), cfg)
+    return tried.groupBy("candidate").agg(likelihood.alias("likelihood")).agg(_best()).first()[0]
+
+
+def weight_search_range(largest: float, cfg: ScoringConfig) -> float:
+    """Largest weight magnitude that can still change a clamped score, where other weights are at most ``largest``.
 
     Beyond it, base + weight + other weight lies outside the final clamp for
     every ratio, so every larger weight gives the same scores.
     """
-    others = [abs(v) for v in (*cfg.pattern_weights.values(), *cfg.session_weights.values())] or [0.0]
-    reach = max(cfg.final_max - cfg.base_min, cfg.base_max - cfg.final_min)
-    return reach + 2 * max(others)
+    return max(cfg.final_max - cfg.base_min, cfg.base_max - cfg.final_min) + 2 * largest
 
 
-def fit_score_weights(rows: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, rounds: int = 3,
-                      weight_step: float = 0.005, slope_range: tuple[float, float] = (-0.5, 1.0)) -> ScoringConfig:
+def fit_score_weights(rows: DataFrame, weights: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, rounds: int = 3,
+                      weight_step: float = 0.005, slope_range: tuple[float, float] = (-0.5, 1.0)) -> tuple[DataFrame, float]:
     """Coordinate search of the score's weights on aggregated training rows.
 
-    Each round tunes the risk-reward slope, then every pattern weight, then
+    ``weights`` is the table to start from (see `weight_rows`).  Returns the fitted table and the fitted risk-reward slope.
+
+    Each round tunes the slope, then every pattern weight, then
     every session weight, each by an exhaustive grid evaluated in one Spark
     job (the clamps make the loss flat in places, so a grid is safer than a
     gradient).  The weight grid spans `weight_search_range`, beyond which a
     weight changes no score.  A change is kept only when it lowers the
     training loss, so the result is never worse on the training rows than
-    the starting weights.  Only the parameter vector, one value per label,
-    reaches the driver.
+    the starting weights.  The weights stay a table that is joined in each round; only the slope
+    and the losses reach the driver.
     """
-    rows = rows.cache()
-    bound = weight_search_range(cfg)
-    grid = _grid(-bound, bound, weight_step)
-    slopes = _grid(slope_range[0], slope_range[1], weight_step)
-    best_cfg, best_loss = cfg, log_loss(rows, cfg)
+    rows = cut_lineage(rows)
+    weights, slope = cut_lineage(weights), cfg.rrr_slope
+    largest = weights.agg(F.max(F.abs("weight"))).first()[0] or 0.0
+    bound = weight_search_range(largest, cfg)
+    grid, slopes = _grid(-bound, bound, weight_step), _grid(*slope_range, weight_step)
+    if rows.isEmpty():
+        return weights, slope
+    best_loss = log_loss(rows, weights, slope, cfg)
     for _ in range(rounds):
         improved = False
-        for kind in ("slope", "pattern", "session"):
+        for kind in ("slope", *LABELLED):
+            trial, trial_slope = weights, slope
             if kind == "slope":
-                trial = replace(best_cfg, rrr_slope=_best_slope(rows, best_cfg, slopes))
-            elif kind == "pattern":
-                new = _best_per_label(rows, best_cfg, "EventType", grid, "pattern")
-                trial = replace(best_cfg, pattern_weights={**best_cfg.pattern_weights, **new})
+                trial_slope = _best_slope(_weighted(rows, weights), slopes, cfg)
             else:
-                new = _best_per_label(rows, best_cfg, "Session", grid, "session")
-                trial = replace(best_cfg, session_weights={**best_cfg.session_weights, **new})
-            loss = log_loss(rows, trial)
+                fitted = _best_weights(_weighted(rows, weights), kind, grid, slope, cfg)
+                trial = cut_lineage(weights.withColumnRenamed("weight", "before").join(fitted, ["kind", "label"], "full").select(
+                    "kind", "label", F.coalesce("weight", "before").alias("weight")))
+            loss = log_loss(rows, trial, trial_slope, cfg)
             if loss < best_loss - 1e-12:
-                best_cfg, best_loss, improved = trial, loss, True
+                weights, slope, best_loss, improved = trial, trial_slope, loss, True
         if not improved:
             break
-    rows.unpersist()
-    return best_cfg
+    return weights, slope
 
 
-def weights_table(signals: DataFrame, cfg: ScoringConfig) -> DataFrame:
+def weights_table(signals: DataFrame, weights: DataFrame, slope: float) -> DataFrame:
     """Weights as rows (kind, label, weight) for every pattern and session in ``signals``, plus the slope.
 
-    Labels without a fitted or default weight get 0, as in the score.
+    Labels without a weight get 0, as in the score.
     """
-    pat = (signals.where(F.col("EventType").isNotNull()).select(F.col("EventType").alias("label")).distinct()
-           .select(F.lit("pattern").alias("kind"), "label",
-                   scoring.pattern_weight(F.col("label"), cfg).alias("weight")))
-    ses = (signals.where(F.col("Session").isNotNull()).select(F.col("Session").alias("label")).distinct()
-           .select(F.lit("session").alias("kind"), "label",
-                   scoring.session_weight(F.col("label"), cfg).alias("weight")))
-    slope = (signals.limit(1).select(F.lit("slope").alias("kind"), F.lit("rrr").alias("label"),
-                                     F.lit(float(cfg.rrr_slope)).alias("weight")))
-    return pat.unionByName(ses).unionByName(slope)
+    labels = signals.select(F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("label")) for kind, column in LABELLED.items()])))
+    found = labels.where("label IS NOT NULL").distinct().join(weights, ["kind", "label"], "left").fillna(0.0, ["weight"])
+    return found.unionByName(signals.limit(1).select(
+        F.lit("slope").alias("kind"), F.lit("rrr").alias("label"), F.lit(float(slope)).alias("weight")))

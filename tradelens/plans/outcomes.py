@@ -117,11 +117,11 @@ def win_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_score_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-tuned pattern, session and slope weights of the score, also stored as weight tables."""
+    """The weight tables and the slope of the score, tuned to real outcomes and stored as new weight tables."""
     sig = signals.per_signal(signals.enriched_rows(spark, tables_dir), "EventType", "Session", "RRR")
     joined = outcomes.signals_with_outcomes(sig, current(spark, tables_dir))
-    cfg = model.fit_score_weights(model.score_training_rows(joined))
-    table = model.weights_table(sig, cfg)
+    start = model.weight_rows(read_table(spark, tables_dir, "pattern_weights"), read_table(spark, tables_dir, "session_weights"))
+    table = model.weights_table(sig, *model.fit_score_weights(model.score_training_rows(joined), start))
     out = fresh_run_dir(spark, "score_weights")
     write_parquet(table, f"{out}/weights")
     stored = spark.read.parquet(f"{out}/weights")
