@@ -103,6 +103,24 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch):
     assert hard_negatives.hard_negatives(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_hard_negatives_are_found_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(hard_negatives, "SHARE_ANCHORS", 5)
+    draw = np.random.default_rng(8)
+    rows = [(i, int(draw.integers(0, 3)), v.tolist()) for i, v in enumerate(draw.integers(-9, 10, (200, 6)) + 4)]
+    table = spark.createDataFrame(rows, "vec_id long, label int, vector array<long>")
+    want = sorted(found for r in rows if r[0] % 10 == 0 for found in nearest(rows, r, 5, 10))
+    # Small partitions are otherwise merged into one, where every block meets every anchor.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        found = hard_negatives.hard_negatives(table, F.col("vec_id") % 10 == 0).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sorted(map(tuple, found)) == want
+
+
 def test_large_components_keep_exact_scores(spark):
     rows = [(0, 1, [2**30 + 1, 3]), (1, 1, [2**30 + 1, 5]), (2, 2, [2**29, 1]), (3, 2, [2**29 + 1, 0])]
     table = spark.createDataFrame(rows, "vec_id long, label int, vector array<long>")

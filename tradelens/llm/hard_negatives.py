@@ -117,7 +117,8 @@ def best_of_all(queries: DataFrame, rows: DataFrame, counts: tuple[int, int], ce
                 same_label: bool) -> DataFrame:
     """The best ``size`` rows for each query (``vec_id`` and ``positive_id``), ranked from 1."""
     blocks, shares = 1 + counts[0] // BLOCK_ROWS, 1 + counts[1] // SHARE_ANCHORS
-    block, share = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), F.pmod(F.xxhash64("vec_id"), F.lit(shares))
+    # Numbers of the same type on both sides, as an int and a long of equal value can go to different partitions.
+    block, share = (F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in (blocks, shares))
     asked = queries.select("*", share.alias("share"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     there = rows.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
     fitted = rows.sparkSession.sparkContext.broadcast(centres)
