@@ -12,6 +12,7 @@ import pytest
 
 from tests.compare import duckdb_rows
 from tradelens.operators import drawdown, exposure
+from tradelens.operators.backtest import price_blocks
 from tradelens.plans import trading
 from tradelens.plans.expected_sql import expected_sql
 
@@ -138,3 +139,9 @@ def test_drawdown_of_trades_in_groups(spark, monkeypatch):
     for r in drawdown.drawdown_risk(table, orders=80).collect():
         assert r.mean_drawdown == pytest.approx(whole[r.EventType].mean_drawdown, rel=0.1)
         assert r.p95_drawdown == pytest.approx(whole[r.EventType].p95_drawdown, rel=0.15)
+
+
+def test_a_signal_looks_at_few_bars_at_once(spark):
+    bars = spark.range(3000).selectExpr("'EURUSD' AS symbol", "2.0D AS high", "1.0D AS low",
+                                        "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, id) AS bar_time")
+    assert max(table.selectExpr("max(size(parts))").first()[0] for table in price_blocks(bars)) <= 128

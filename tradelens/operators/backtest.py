@@ -16,7 +16,7 @@ from tradelens.functions.clock import wall_clock_seconds
 from tradelens.operators.scoring import direction_aware_raw_pips, jpy_scaled
 
 #: A block covers 2**BLOCK_BITS minutes, a span as many blocks.
-BLOCK_BITS = 11
+BLOCK_BITS = 7
 
 
 def signal_side() -> Column:
@@ -69,6 +69,7 @@ def backtest(signals: DataFrame, bars: DataFrame, cfg: ScoringConfig = DEFAULT_C
     within a bar is unknown.  Signals without a side, symbol or time, or whose levels are never reached, have no outcome.
     """
     minute_blocks, block_spans, spans = price_blocks(bars)
+    spans = F.broadcast(spans)  # One row for each symbol, with a part for every eleven days.
     sided = signals.select("signal_id", "DateTime", "Symbol", "EntryPrice", "StopLoss", "TakeProfit",
                            signal_side().alias("side"))
     rows = sided.withColumns({"_upper": F.greatest("StopLoss", "TakeProfit"), "_lower": F.least("StopLoss", "TakeProfit"),
