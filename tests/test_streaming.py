@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from tradelens.operators import outcomes
@@ -62,3 +64,12 @@ def test_outcome_merge_and_feed_health(spark, data_root, scratch):
                      lambda s, o, c: jobs.start_feed_health(spark, s, o, c, NOW, 1))
     got = current_from_changelog(spark, out, ["hour_start"])
     _same(got.select(sorted(got.columns)), messages.feed_health_by_hour(spark, tables).select(sorted(got.columns)))
+
+
+def test_keys_seen_are_kept_on_disk(spark, data_root, scratch):
+    settings = {name: spark.conf.get(name, None) for name in jobs.DISK_STATE}
+    read_table(spark, f"{data_root}/odd", "signal_log").write.parquet(f"{scratch}/landing")
+    jobs.start_signal_labelling(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", NOW).awaitTermination()
+    progress = json.loads(spark.read.text(f"{scratch}/ck/offsets/0", wholetext=True).first()[0].splitlines()[1])
+    assert progress["conf"][jobs.STATE_STORE].endswith("RocksDBStateStoreProvider")
+    assert {name: spark.conf.get(name, None) for name in jobs.DISK_STATE} == settings

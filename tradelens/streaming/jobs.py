@@ -8,9 +8,9 @@ continuously.
 
 Re-sent copies are dropped with streaming de-duplication on the natural key
 (signal, report or message id).  Copies can arrive any time later, so by
-default the de-duplication state keeps every key; for very long-running
-jobs use a RocksDB state store, or pass ``dedupe_horizon`` to bound the
-state when copies are known to arrive within that time.  Late rows are never
+default the de-duplication state keeps every key, in RocksDB stores on disk
+unless the session names another state store.  Pass ``dedupe_horizon`` to bound
+the state when copies are known to arrive within that time.  Late rows are never
 dropped: aggregations keep their state without a watermark, so a capture that
 arrives hours late still counts in its own hour.
 """
@@ -31,6 +31,10 @@ from tradelens.streaming.sinks import write_epoch
 PROCESSED_COLUMNS = (*prepare.TYPED_COLUMNS, *prepare.CALENDAR_COLUMNS, "RRR", "SuccessProbability", "u",
                      "Outcome", "ResultPips")
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = {STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files arriving in ``folder`` with the declared schema of ``table``."""
@@ -56,6 +60,24 @@ def _start(writer, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
+def _start_with_keys(spark: SparkSession, writer, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
+    """Start a stream whose state keeps every key seen, on disk, as the keys of a long log outgrow the executors' memory.
+
+    A stream takes the session's settings when it starts, so they are put back afterwards.  A state store that the session
+    names itself is left alone, and a restarted stream goes on with the store that its checkpoint was made with.
+    """
+    if spark.conf.get(STATE_STORE, None):
+        return _start(writer, checkpoint_dir, trigger)
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE}
+    try:
+        for name, value in DISK_STATE.items():
+            spark.conf.set(name, value)
+        return _start(writer, checkpoint_dir, trigger)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def typed_signal_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
                         dedupe_horizon: str | None = None) -> DataFrame:
     """Arriving log rows, typed, one per signal id."""
@@ -74,7 +96,7 @@ def start_signal_ingest(spark: SparkSession, source_dir: str, table_dir: str, ch
     typed = typed_signal_stream(spark, source_dir, max_files_per_trigger, dedupe_horizon)
     w = typed.select(*prepare.TYPED_COLUMNS).writeStream.format("parquet").outputMode("append") \
         .option("path", table_dir)
-    return _start(w, checkpoint_dir, trigger)
+    return _start_with_keys(spark, w, checkpoint_dir, trigger)
 
 
 def labelled_signal_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
@@ -95,7 +117,7 @@ def start_signal_labelling(spark: SparkSession, source_dir: str, table_dir: str,
     lab = labelled_signal_stream(spark, source_dir, max_files_per_trigger, dedupe_horizon)
     w = lab.select(*PROCESSED_COLUMNS).writeStream.format("parquet").outputMode("append") \
         .option("path", table_dir)
-    return _start(w, checkpoint_dir, trigger)
+    return _start_with_keys(spark, w, checkpoint_dir, trigger)
 
 
 def start_pattern_stats(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -117,7 +139,7 @@ def start_pattern_stats(spark: SparkSession, source_dir: str, table_dir: str, ch
         write_epoch(finish_metrics(batch, list(keys)), table_dir, epoch_id)
 
     w = agg.writeStream.outputMode("complete").foreachBatch(sink)
-    return _start(w, checkpoint_dir, trigger)
+    return _start_with_keys(spark, w, checkpoint_dir, trigger)
 
 
 def start_outcome_merge(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
@@ -147,7 +169,7 @@ def start_exchange_acks(spark: SparkSession, source_dir: str, table_dir: str, ch
     log = _dedupe(read_arrivals(spark, source_dir, "exchange_log", max_files_per_trigger),
                   "msg_id", "sent_at", dedupe_horizon)
     w = orders.reconcile(log).writeStream.format("parquet").outputMode("append").option("path", table_dir)
-    return _start(w, checkpoint_dir, trigger)
+    return _start_with_keys(spark, w, checkpoint_dir, trigger)
 
 
 def start_feed_capture(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -174,7 +196,7 @@ def start_feed_capture(spark: SparkSession, source_dir: str, out_dir: str, check
             batch.unpersist()
 
     w = dec.writeStream.outputMode("append").foreachBatch(sink)
-    return _start(w, checkpoint_dir, trigger)
+    return _start_with_keys(spark, w, checkpoint_dir, trigger)
 
 
 def start_feed_health(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -194,7 +216,7 @@ def start_feed_health(spark: SparkSession, source_dir: str, table_dir: str, chec
         write_epoch(batch, table_dir, epoch_id)
 
     w = counts.writeStream.outputMode("update").foreachBatch(sink)
-    return _start(w, checkpoint_dir, trigger)
+    return _start_with_keys(spark, w, checkpoint_dir, trigger)
 
 
 def start_unanswered_commands(spark: SparkSession, commands_dir: str, replies_dir: str, table_dir: str,
