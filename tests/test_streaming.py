@@ -73,3 +73,8 @@ def test_keys_seen_are_kept_on_disk(spark, data_root, scratch):
     progress = json.loads(spark.read.text(f"{scratch}/ck/offsets/0", wholetext=True).first()[0].splitlines()[1])
     assert progress["conf"][jobs.STATE_STORE].endswith("RocksDBStateStoreProvider")
     assert {name: spark.conf.get(name, None) for name in jobs.DISK_STATE} == settings
+
+
+def test_copies_are_dropped_before_parsing(spark, scratch):
+    plan = jobs.typed_signal_stream(spark, scratch, dedupe_horizon=None)._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Project") < plan.index("Deduplicate") and "Project" not in plan[plan.index("Deduplicate"):]

@@ -80,9 +80,12 @@ def _start_with_keys(spark: SparkSession, writer, checkpoint_dir: str, trigger:
 
 def typed_signal_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
                         dedupe_horizon: str | None = None) -> DataFrame:
-    """Arriving log rows, typed, one per signal id."""
+    """Arriving log rows, typed, one per signal id.
+
+    Copies are dropped first: that spreads the rows of a few large files over all tasks, which then share the parsing.
+    """
     raw = read_arrivals(spark, source_dir, "signal_log", max_files_per_trigger)
-    return _dedupe(prepare.type_signals(raw), "signal_id", "logged_at", dedupe_horizon)
+    return prepare.type_signals(_dedupe(raw, "signal_id", "logged_at", dedupe_horizon))
 
 
 def start_signal_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
