@@ -141,6 +141,13 @@ def test_drawdown_of_trades_in_groups(spark, monkeypatch):
         assert r.p95_drawdown == pytest.approx(whole[r.EventType].p95_drawdown, rel=0.15)
 
 
+def test_positions_without_a_closing_time_block_nothing(spark):
+    traded = spark.range(100).selectExpr("id AS signal_id", "'EURUSD' AS Symbol", "CAST(NULL AS TIMESTAMP_NTZ) AS closed_at",
+                                         "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, id) AS DateTime",
+                                         "1.0D AS ResultPips")
+    assert exposure.one_position_replay(traded).where("taken AND blocked_by IS NULL").count() == 100
+
+
 def test_a_signal_looks_at_few_bars_at_once(spark):
     bars = spark.range(3000).selectExpr("'EURUSD' AS symbol", "2.0D AS high", "1.0D AS low",
                                         "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, id) AS bar_time")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,18 +44,26 @@ def open_lots_by_day(tickets: DataFrame) -> DataFrame:
 def _replay(rows: pd.DataFrame, arriving: pd.DataFrame) -> tuple[pd.DataFrame, int | None, int | None]:
     """Go through signals in order, with the position that is open when they begin.
 
+    Only signals that are taken are visited: the next one is the first that comes once the position has closed.
     Returns the rows with ``blocked_by``, and the signal and closing time of the last position taken.
     """
     rows = rows.sort_values(["at", "signal_id"], ignore_index=True)
-    holder, until = (int(arriving["holder"][0]), int(arriving["until"][0])) if len(arriving) else (None, None)
-    blocked_by = []
-    for signal, at, closes in zip(rows["signal_id"].tolist(), rows["at"].tolist(), rows["closes"].tolist()):
-        if holder is not None and until > at:
-            blocked_by.append(holder)
-        else:
-            blocked_by.append(None)
-            holder, until = signal, closes
-    return rows.assign(blocked_by=pd.array(blocked_by, dtype="Int64")), holder, until
+    signals, at = rows["signal_id"].to_numpy(), rows["at"].to_numpy()
+    holder, until = (int(arriving["holder"][0]), arriving["until"][0]) if len(arriving) else (None, None)
+    # A position without a closing time blocks nothing.
+    free = 0 if pd.isna(until) else int(np.searchsorted(at, int(until)))
+    closed = np.searchsorted(at, rows["closes"].fillna(-1).to_numpy())
+    following = np.maximum(closed, np.arange(1, len(rows) + 1)).tolist()
+    taken, row = [], free
+    while row < len(rows):
+        taken.append(row)
+        row = following[row]
+    blocked_by = pd.Series(holder, index=rows.index, dtype="Int64")
+    if taken:
+        blocked_by[free:] = np.repeat(signals[taken], np.diff([*taken, len(rows)]))
+        blocked_by.iloc[taken] = pd.NA
+        holder, until = int(signals[taken[-1]]), rows["closes"][taken[-1]]
+    return rows.assign(blocked_by=blocked_by), holder, None if pd.isna(until) else int(until)
 
 
 def _decisions(rows: pd.DataFrame, arriving: pd.DataFrame) -> pd.DataFrame:
