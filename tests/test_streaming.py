@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradelens.operators import outcomes
 from tradelens.operators.outcome_store import read_outcomes
 from tradelens.plans import messages, signals
-from tradelens.sources.tables import read_table
+from tradelens.sources.tables import SCHEMAS, read_table
 from tradelens.streaming import jobs
 from tradelens.streaming.sinks import current_from_changelog, latest_snapshot
 
@@ -66,9 +66,10 @@ def test_outcome_merge_and_feed_health(spark, data_root, scratch):
     _same(got.select(sorted(got.columns)), messages.feed_health_by_hour(spark, tables).select(sorted(got.columns)))
 
 
-def test_keys_seen_are_kept_on_disk(spark, data_root, scratch):
+def test_keys_seen_are_kept_on_disk(spark, scratch):
     settings = {name: spark.conf.get(name, None) for name in jobs.DISK_STATE}
-    read_table(spark, f"{data_root}/odd", "signal_log").write.parquet(f"{scratch}/landing")
+    log = spark.createDataFrame([], SCHEMAS["signal_log"])
+    log.unionByName(spark.range(5).withColumnRenamed("id", "signal_id"), True).write.parquet(f"{scratch}/landing")
     jobs.start_signal_labelling(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", NOW).awaitTermination()
     progress = json.loads(spark.read.text(f"{scratch}/ck/offsets/0", wholetext=True).first()[0].splitlines()[1])
     assert progress["conf"][jobs.STATE_STORE].endswith("RocksDBStateStoreProvider")
