@@ -76,6 +76,15 @@ def test_keys_seen_are_kept_on_disk(spark, scratch):
     assert {name: spark.conf.get(name, None) for name in jobs.DISK_STATE} == settings
 
 
+def test_each_key_is_looked_up_once(spark, scratch):
+    log = spark.createDataFrame([], SCHEMAS["signal_log"])
+    log.unionByName(spark.range(500).withColumnRenamed("id", "signal_id"), True).write.parquet(f"{scratch}/landing")
+    query = jobs.start_signal_ingest(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", NOW)
+    query.awaitTermination()
+    lookups = [s["customMetrics"]["rocksdbGetCount"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert sum(lookups) == 500 and spark.read.parquet(f"{scratch}/out").count() == 500
+
+
 def test_copies_are_dropped_before_parsing(spark, scratch):
     plan = jobs.typed_signal_stream(spark, scratch, dedupe_horizon=None)._jdf.queryExecution().analyzed().toString()
     assert plan.index("Project") < plan.index("Deduplicate") and "Project" not in plan[plan.index("Deduplicate"):]

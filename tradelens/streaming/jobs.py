@@ -32,8 +32,11 @@ PROCESSED_COLUMNS = (*prepare.TYPED_COLUMNS, *prepare.CALENDAR_COLUMNS, "RRR", "
                      "Outcome", "ResultPips")
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: To count its keys, a store looks up each one again when it is written and when a restart loads it; so they aren't counted,
+#: and the progress of a stream doesn't tell the size of its state.
 DISK_STATE = {STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-              "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+              "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+              "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
