@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -85,6 +86,16 @@ def test_each_key_is_looked_up_once(spark, scratch):
     assert sum(lookups) == 500 and spark.read.parquet(f"{scratch}/out").count() == 500
 
 
+def test_a_restart_loads_the_files_of_the_store(spark, scratch):
+    log = spark.createDataFrame([], SCHEMAS["signal_log"])
+    for wave in (spark.range(5), spark.range(3, 9)):
+        log.unionByName(wave.withColumnRenamed("id", "signal_id"), True).write.mode("append").parquet(f"{scratch}/landing")
+        jobs.start_signal_labelling(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", NOW).awaitTermination()
+    assert sorted(r[0] for r in spark.read.parquet(f"{scratch}/out").select("signal_id").collect()) == list(range(9))
+    kept = [path.name for path in Path(f"{scratch}/ck/state/0/0").iterdir()]
+    assert {"1.zip", "2.zip"} <= set(kept) and not [name for name in kept if name.endswith(".changelog")]
+
+
 def test_copies_are_dropped_before_parsing(spark, scratch):
     plan = jobs.typed_signal_stream(spark, scratch, dedupe_horizon=None)._jdf.queryExecution().analyzed().toString()
     assert plan.index("Project") < plan.index("Deduplicate") and "Project" not in plan[plan.index("Deduplicate"):]

@@ -33,9 +33,10 @@ PROCESSED_COLUMNS = (*prepare.TYPED_COLUMNS, *prepare.CALENDAR_COLUMNS, "RRR", "
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 #: To count its keys, a store looks up each one again when it is written and when a restart loads it; so they aren't counted,
-#: and the progress of a stream doesn't tell the size of its state.
+#: and the progress of a stream doesn't tell the size of its state.  Spark's log of changes stays off: it writes each key once more,
+#: and a restart puts them all in again one by one instead of loading the files of the store.
 DISK_STATE = {STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-              "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+              "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
               "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
